@@ -31,6 +31,19 @@ def sum_exact(c: Column | str) -> Column:
     return F.sum(exact(c))
 
 
+SUM_TYPE = "decimal(38,8)"
+
+
+def array_sum_exact(arr: Column | str, amount) -> Column:
+    """Exact decimal sum of ``amount(element)`` over an array; nulls count as 0."""
+    zero = F.lit(0).cast(SUM_TYPE)
+    return F.aggregate(
+        _col(arr),
+        zero,
+        lambda acc, x: (acc + F.coalesce(amount(x), zero)).cast(SUM_TYPE),
+    )
+
+
 def round_half_up(dec: Column, scale: int = 2) -> Column:
     """Round a decimal half-up and return a double."""
     return F.round(dec, scale).cast("double")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.timeparse import month_text, parse_iso
+from basketry.operators import sqlparts as _q
 
 
 def clean_transactions(transactions: DataFrame) -> DataFrame:
@@ -172,3 +173,62 @@ def transactions_with_cohort(transactions: DataFrame, users: DataFrame) -> DataF
     ).join(regs, "user_id", "left").select(
         "transaction_id", "user_id", "total", "transaction_month", "registration_month"
     )
+
+
+# --- reference SQL (DuckDB) for tests ------------------------------------------
+
+
+CLEAN_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, session_id, user_id, timestamp,
+       {_q.ts('timestamp')} AS transaction_ts,
+       CAST({_q.ts('timestamp')} AS DATE) AS transaction_date,
+       CAST(coalesce(len(items), 0) AS BIGINT) AS item_count,
+       subtotal, discount, total, payment_method, status
+FROM shop_transactions
+"""
+
+CLEAN_USERS_SQL = f"""
+SELECT user_id, registration_date,
+       {_q.ts('registration_date')} AS registration_ts,
+       {_q.month('registration_date')} AS registration_month,
+       {_q.ts('last_active')} AS last_active_ts,
+       geo_data.city AS city, geo_data.state AS state, geo_data.country AS country
+FROM shop_users
+"""
+
+PRODUCT_DIM_SQL = f"""
+WITH {_q.PRODUCTS}
+SELECT product_id, product_name, category_id, base_price, current_stock, is_active FROM products
+"""
+
+CATEGORY_DIM_SQL = "SELECT category_id, name AS category_name FROM shop_categories"
+
+LINE_ITEMS_SQL = f"""
+WITH {_q.LINES}
+SELECT transaction_id, user_id, session_id, payment_method, status,
+       {_q.ts('timestamp')} AS transaction_ts,
+       CAST({_q.ts('timestamp')} AS DATE) AS transaction_date,
+       CAST(line AS INTEGER) AS line, product_id, quantity, unit_price, item_subtotal
+FROM lines
+"""
+
+ENRICHED_LINE_ITEMS_SQL = f"""
+WITH {_q.LINES}, {_q.PRODUCTS}
+SELECT l.transaction_id, CAST(l.line AS INTEGER) AS line, l.product_id, l.quantity,
+       l.item_subtotal, p.product_name, p.category_id, c.name AS category_name
+FROM lines l LEFT JOIN products p USING (product_id)
+LEFT JOIN shop_categories c ON c.category_id = p.category_id
+"""
+
+TRANSACTION_PRODUCTS_SQL = f"""
+WITH {_q.LINES}
+SELECT DISTINCT transaction_id, product_id FROM lines
+"""
+
+TRANSACTIONS_WITH_COHORT_SQL = f"""
+WITH {_q.USERS}
+SELECT t.transaction_id, t.user_id, t.total,
+       {_q.month('t.timestamp')} AS transaction_month,
+       {_q.month('u.registration_date')} AS registration_month
+FROM shop_transactions t LEFT JOIN users u USING (user_id)
+"""

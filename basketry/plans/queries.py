@@ -10,7 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import normalize, reports
+from basketry.operators import (
+    baskets,
+    catalog,
+    clickstream,
+    customers,
+    normalize,
+    quality,
+    reports,
+)
 from basketry.sources.tables import ShopTables
 
 
@@ -129,3 +137,123 @@ def daily_revenue_by_payment(spark: SparkSession, root: str) -> DataFrame:
 
 def remaining_stock(spark: SparkSession, root: str) -> DataFrame:
     return reports.remaining_stock(_t(spark, root).products)
+
+
+# --- baskets -----------------------------------------------------------------
+
+
+def basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.basket_pairs(_t(spark, root).transactions)
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.product_affinity(t.transactions, t.products)
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.association_rules(_t(spark, root).transactions)
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_itemsets(_t(spark, root).transactions)
+
+
+# --- catalogue ---------------------------------------------------------------
+
+
+def current_prices(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.current_prices(_t(spark, root).products)
+
+
+def price_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.price_history_rows(_t(spark, root).products)
+
+
+def available_products(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.available_products(t.products, t.categories)
+
+
+def categories_with_products(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.categories_with_products(t.categories, t.products)
+
+
+# --- customers ---------------------------------------------------------------
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.user_activity_summary(t.users, t.sessions, t.transactions)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return customers.cohort_retention(t.users, t.transactions)
+
+
+# --- quality -----------------------------------------------------------------
+
+
+def order_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_totals_check(_t(spark, root).transactions)
+
+
+def session_order_match(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.session_order_match(t.sessions, t.transactions)
+
+
+# --- clickstream -------------------------------------------------------------
+
+
+def sessions_with_geo(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return clickstream.sessions_with_geo(t.sessions, t.users)
+
+
+def page_dwell(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.page_dwell(_t(spark, root).sessions)
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.page_transitions(_t(spark, root).sessions)
+
+
+def session_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.session_consistency(_t(spark, root).sessions)
+
+
+def conversion_status_profile(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.conversion_status_profile(_t(spark, root).sessions)
+
+
+def checkout_orders(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.checkout_orders(_t(spark, root).sessions)
+
+
+def combined_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return clickstream.combined_orders(t.sessions, t.transactions)
+
+
+def abandoned_cart_value(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.abandoned_cart_value(_t(spark, root).sessions)
+
+
+def conversion_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.conversion_by_channel(_t(spark, root).sessions)
+
+
+def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.checkout_funnel(_t(spark, root).sessions)
+
+
+def product_view_purchase(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return clickstream.product_view_purchase(t.sessions, t.transactions)
+
+
+def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.session_duration_quantiles(_t(spark, root).sessions)
