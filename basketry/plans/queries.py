@@ -18,6 +18,7 @@ from basketry.operators import (
     normalize,
     quality,
     reports,
+    session_store,
 )
 from basketry.sources.tables import ShopTables
 
@@ -257,3 +258,14 @@ def product_view_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.session_duration_quantiles(_t(spark, root).sessions)
+
+
+# --- session store -----------------------------------------------------------
+
+
+def session_rows(spark: SparkSession, root: str) -> DataFrame:
+    return session_store.session_rows(_t(spark, root).sessions)
+
+
+def session_cells(spark: SparkSession, root: str) -> DataFrame:
+    return session_store.session_cells(session_store.session_rows(_t(spark, root).sessions))
