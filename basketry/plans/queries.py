@@ -19,6 +19,7 @@ from basketry.operators import (
     quality,
     reports,
     session_store,
+    stock,
 )
 from basketry.sources.tables import ShopTables
 
@@ -269,3 +270,11 @@ def session_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def session_cells(spark: SparkSession, root: str) -> DataFrame:
     return session_store.session_cells(session_store.session_rows(_t(spark, root).sessions))
+
+
+# --- stock -------------------------------------------------------------------
+
+
+def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stock.allocate_stock(stock.order_requests(t.transactions), t.products)
