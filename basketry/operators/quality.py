@@ -67,9 +67,16 @@ def rejected_rows(reasons: DataFrame) -> DataFrame:
     """Expand per-content reasons to one row per rejected raw row.
 
     A content failing a check rejects all its copies; a passing content with
-    ``k`` copies keeps one and rejects ``k - 1`` as ``repeated_row``.
+    ``k`` copies keeps one and rejects ``k - 1`` as ``repeated_row``.  An
+    optional boolean ``seen`` column marks contents accepted earlier (by a
+    previous micro-batch); all their copies are repeats.
     """
-    n_rejected = F.when(F.col("reason").isNotNull(), F.col("copies")).otherwise(F.col("copies") - 1)
+    seen = F.col("seen") if "seen" in reasons.columns else F.lit(False)
+    n_rejected = (
+        F.when(F.col("reason").isNotNull(), F.col("copies"))
+        .when(seen, F.col("copies"))
+        .otherwise(F.col("copies") - 1)
+    )
     return reasons.where(n_rejected > 0).select(
         "transaction_id",
         "status",
@@ -80,8 +87,9 @@ def rejected_rows(reasons: DataFrame) -> DataFrame:
 
 
 def valid_rows(transactions: DataFrame, reasons: DataFrame) -> DataFrame:
-    """One raw row for each content that passes every check."""
-    ok = reasons.where(F.col("reason").isNull()).select("transaction_id", "status")
+    """One raw row for each content that passes every check (and was not seen before)."""
+    seen = F.col("seen") if "seen" in reasons.columns else F.lit(False)
+    ok = reasons.where(F.col("reason").isNull() & ~seen).select("transaction_id", "status")
     return transactions.dropDuplicates(["transaction_id", "status"]).join(
         ok, ["transaction_id", "status"], "left_semi"
     )

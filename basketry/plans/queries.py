@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import (
+    approx,
     baskets,
     catalog,
     clickstream,
     customers,
     normalize,
+    propensity,
     quality,
     reports,
     session_store,
@@ -278,3 +280,18 @@ def session_cells(spark: SparkSession, root: str) -> DataFrame:
 def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return stock.allocate_stock(stock.order_requests(t.transactions), t.products)
+
+
+# --- approximate aggregates and models ---------------------------------------
+
+
+def approx_monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_buyers(_t(spark, root).transactions)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(_t(spark, root).transactions)
+
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return propensity.conversion_propensity(_t(spark, root).sessions)
