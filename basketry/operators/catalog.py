@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.money import exact
 from basketry.operators import sqlparts as q
-from basketry.operators.normalize import category_dim, product_dim
+from basketry.operators.normalize import category_dim, distinct_copies, product_dim
 
 
 def _sorted_history(col: str = "price_history"):
@@ -29,9 +29,7 @@ def _sorted_history(col: str = "price_history"):
 
 def current_prices(products: DataFrame) -> DataFrame:
     """Current price (latest date, later list entry on equal dates) and first listing date."""
-    base = products.select("product_id", "base_price", "price_history").dropDuplicates(
-        ["product_id"]
-    )
+    base = distinct_copies(products.select("product_id", "base_price", "price_history"))
     hist = base.select(
         "product_id", "base_price", _sorted_history().alias("h")
     )
@@ -64,7 +62,7 @@ LEFT JOIN r fst ON fst.product_id = p.product_id AND fst.asc_no = 1
 
 def price_history_rows(products: DataFrame) -> DataFrame:
     """One row per price entry in date order with the change from the previous price."""
-    base = products.select("product_id", "price_history").dropDuplicates(["product_id"])
+    base = distinct_copies(products.select("product_id", "price_history"))
     hist = base.select("product_id", _sorted_history().alias("h"))
     rows = hist.select(
         "product_id",

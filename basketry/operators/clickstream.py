@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketry.functions.money import array_sum_exact, exact, round_half_up
 from basketry.functions.timeparse import add_seconds, iso_text, parse_iso, seconds_between
 from basketry.operators import sqlparts as q
-from basketry.operators.normalize import distinct_sessions, order_lines, user_dim
+from basketry.operators.normalize import distinct_copies, distinct_sessions, order_lines, user_dim
 
 CHECKOUT_PAGES = ["checkout", "confirmation"]
 FUNNEL_STAGES = ["all", "product_detail", "cart", "checkout", "confirmation", "converted"]
@@ -193,10 +193,13 @@ def _cart_size() -> Column:
 
 def conversion_status_profile(sessions: DataFrame) -> DataFrame:
     """Sessions per conversion status against their cart and checkout evidence."""
-    flags = distinct_sessions(sessions, "conversion_status", "cart_contents", "page_views").select(
-        "conversion_status",
-        (_cart_size() > 0).alias("cart"),
-        F.coalesce(_has_page(CHECKOUT_PAGES), F.lit(False)).alias("checkout"),
+    flags = distinct_copies(
+        sessions.select(
+            "session_id",
+            "conversion_status",
+            (_cart_size() > 0).alias("cart"),
+            F.coalesce(_has_page(CHECKOUT_PAGES), F.lit(False)).alias("checkout"),
+        )
     )
     return flags.groupBy("conversion_status").agg(
         F.count("*").alias("sessions"),
@@ -219,9 +222,7 @@ FROM f GROUP BY ALL
 
 def checkout_orders(sessions: DataFrame) -> DataFrame:
     """The order each converted session with a non-empty cart produces, stamped at its end."""
-    base = distinct_sessions(
-        sessions, "user_id", "start_time", "duration_seconds", "cart_contents", "conversion_status"
-    ).where((F.col("conversion_status") == "converted") & (_cart_size() > 0))
+    base = sessions.where((F.col("conversion_status") == "converted") & (_cart_size() > 0))
     lines = F.map_values("cart_contents")
 
     def line_subtotal(x: Column) -> Column:
@@ -229,14 +230,18 @@ def checkout_orders(sessions: DataFrame) -> DataFrame:
 
     subtotal = array_sum_exact(lines, line_subtotal)
     units = F.aggregate(lines, F.lit(0).cast("long"), lambda acc, x: acc + x["quantity"])
-    return base.select(
-        "session_id",
-        "user_id",
-        session_end().alias("order_time"),
-        _cart_size().cast("long").alias("item_count"),
-        units.alias("units"),
-        round_half_up(subtotal).alias("subtotal"),
-        F.lit("completed").alias("status"),
+    # Each session's order is derived from its own row; repeated deliveries
+    # of a session give identical small rows, collapsed afterwards.
+    return distinct_copies(
+        base.select(
+            "session_id",
+            "user_id",
+            session_end().alias("order_time"),
+            _cart_size().cast("long").alias("item_count"),
+            units.alias("units"),
+            round_half_up(subtotal).alias("subtotal"),
+            F.lit("completed").alias("status"),
+        )
     )
 
 
@@ -280,19 +285,20 @@ def combined_orders(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def abandoned_cart_value(sessions: DataFrame) -> DataFrame:
     """Carts left in abandoned sessions per start date: count, units and exact value."""
-    base = distinct_sessions(sessions, "start_time", "cart_contents", "conversion_status").where(
-        (F.col("conversion_status") == "abandoned") & (_cart_size() > 0)
-    )
+    base = sessions.where((F.col("conversion_status") == "abandoned") & (_cart_size() > 0))
     lines = F.map_values("cart_contents")
     value = array_sum_exact(lines, lambda x: exact(x["price"]) * x["quantity"].cast("decimal(20,0)"))
     units = F.aggregate(lines, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)))
-    return (
+    per_session = distinct_copies(
         base.select(
+            "session_id",
             F.to_date(parse_iso("start_time")).alias("session_date"),
             units.alias("units"),
             value.alias("value"),
         )
-        .groupBy("session_date")
+    )
+    return (
+        per_session.groupBy("session_date")
         .agg(
             F.count("*").alias("carts"),
             F.sum("units").alias("units"),

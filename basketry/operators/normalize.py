@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.functions.timeparse import month_text, parse_iso
 from basketry.operators import sqlparts as _q
@@ -58,14 +59,16 @@ def product_dim(products: DataFrame) -> DataFrame:
 
     Rows sharing a product id are identical copies, so any one is kept.
     """
-    return products.select(
-        "product_id",
-        F.col("name").alias("product_name"),
-        "category_id",
-        "base_price",
-        "current_stock",
-        "is_active",
-    ).dropDuplicates(["product_id"])
+    return distinct_copies(
+        products.select(
+            "product_id",
+            F.col("name").alias("product_name"),
+            "category_id",
+            "base_price",
+            "current_stock",
+            "is_active",
+        )
+    )
 
 
 def category_dim(categories: DataFrame) -> DataFrame:
@@ -76,7 +79,23 @@ def category_dim(categories: DataFrame) -> DataFrame:
 def user_dim(users: DataFrame, *columns: str) -> DataFrame:
     """One row per user id (repeated user rows are copies)."""
     cols = ["user_id", *columns]
-    return users.select(*cols).dropDuplicates(["user_id"])
+    return distinct_copies(users.select(*cols))
+
+
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """Collapse identical rows with a hash aggregate.
+
+    Used where rows sharing a key are promised to be identical copies: a
+    plain ``distinct`` then equals de-duplication by key, and it plans as a
+    hash aggregate with map-side pre-aggregation instead of the sort that
+    ``dropDuplicates`` needs for text columns.  Maps cannot be grouped (and
+    the raw carts may repeat a key), so a frame with a map column is
+    de-duplicated on its first column instead; operators derive what they
+    need from a map before de-duplicating wherever they can.
+    """
+    if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        return df.dropDuplicates([df.columns[0]])
+    return df.distinct()
 
 
 def distinct_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
@@ -86,7 +105,7 @@ def distinct_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
     travel through the de-duplicating shuffle.
     """
     cols = ["session_id", *[c for c in columns if c != "session_id"]]
-    return sessions.select(*cols).dropDuplicates(["session_id"])
+    return distinct_copies(sessions.select(*cols))
 
 
 def line_items(transactions: DataFrame) -> DataFrame:

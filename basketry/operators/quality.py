@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.money import array_sum_exact, exact, round_half_up
 from basketry.functions.timeparse import parse_iso
 from basketry.operators import sqlparts as q
+from basketry.operators.normalize import distinct_copies
 
 # Reasons, in the order they are checked; a row gets the first that fails.
 REASONS = ["bad_timestamp", "no_items", "unknown_user", "unknown_product", "repeated_row"]
@@ -34,11 +35,12 @@ def validation_reasons(
     """
     known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
     known_products = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    content = transactions.groupBy("transaction_id", "status").agg(
+    # Copies share every column, so grouping by the user id as well changes
+    # nothing and keeps the aggregate hash-based (fixed-width buffers only).
+    content = transactions.groupBy("transaction_id", "status", "user_id").agg(
         F.count("*").alias("copies"),
-        F.first("user_id").alias("user_id"),
-        F.first(parse_iso("timestamp").isNull()).alias("_bad_ts"),
-        F.first(F.coalesce(F.array_size("items"), F.lit(0)) == 0).alias("_no_items"),
+        F.max(parse_iso("timestamp").isNull()).alias("_bad_ts"),
+        F.max(F.coalesce(F.array_size("items"), F.lit(0)) == 0).alias("_no_items"),
     )
     bad_products = (
         transactions.select(
@@ -90,7 +92,7 @@ def valid_rows(transactions: DataFrame, reasons: DataFrame) -> DataFrame:
     """One raw row for each content that passes every check (and was not seen before)."""
     seen = F.col("seen") if "seen" in reasons.columns else F.lit(False)
     ok = reasons.where(F.col("reason").isNull() & ~seen).select("transaction_id", "status")
-    return transactions.dropDuplicates(["transaction_id", "status"]).join(
+    return distinct_copies(transactions).join(
         ok, ["transaction_id", "status"], "left_semi"
     )
 
@@ -173,7 +175,8 @@ def order_totals_check(transactions: DataFrame) -> DataFrame:
     items_sum = array_sum_exact(F.coalesce(F.col("items"), F.array()), lambda x: exact(x["subtotal"]))
     base = transactions.select(
         "transaction_id", "status", "subtotal", "discount", "total", F.round(items_sum, 2).alias("items_dec")
-    ).dropDuplicates(["transaction_id", "status"])
+    )
+    base = distinct_copies(base)
     sub = exact("subtotal")
     return base.select(
         "transaction_id",
@@ -213,7 +216,8 @@ def session_order_match(sessions: DataFrame, transactions: DataFrame) -> DataFra
         F.col("user_id").alias("s_user"),
         "conversion_status",
         F.array_size(F.map_keys("cart_contents")).alias("cart_size"),
-    ).dropDuplicates(["session_id"])
+    )
+    sess = distinct_copies(sess)
     orders = (
         transactions.where(F.col("session_id").isNotNull())
         .select("transaction_id", "session_id", "user_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root, fresh_path, stable_path
 from basketry.operators import baskets, quality, reports, session_store
+from basketry.operators.normalize import distinct_copies
 from basketry.schemas import DATASETS, SESSIONS, TRANSACTIONS
 from basketry.sources.files import (
     count_files,
@@ -280,7 +281,7 @@ def user_transactions_lookup(spark: SparkSession, root: str, user: str = "user_0
 def category_products_lookup(spark: SparkSession, root: str, category: str = "cat_001") -> DataFrame:
     """All products of one category, served from products clustered by category."""
     path = job_dir(spark, "products_by_category", root)
-    products = ShopTables(spark, root).products.dropDuplicates(["product_id"])
+    products = distinct_copies(ShopTables(spark, root).products)
     write_clustered(products, path, ["category_id"], ["product_id"])
     return (
         spark.read.parquet(path)
@@ -298,7 +299,7 @@ def category_products_lookup(spark: SparkSession, root: str, category: str = "ca
 def user_sessions_lookup(spark: SparkSession, root: str, user: str = "user_00000001") -> DataFrame:
     """All sessions of one user, served from sessions clustered by user."""
     path = job_dir(spark, "sessions_by_user", root)
-    sessions = ShopTables(spark, root).sessions.dropDuplicates(["session_id"])
+    sessions = distinct_copies(ShopTables(spark, root).sessions)
     write_clustered(sessions, path, ["user_id"], ["session_id"])
     return (
         spark.read.parquet(path)
