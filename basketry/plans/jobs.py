@@ -201,16 +201,22 @@ def write_store_cells(cells: DataFrame, path: str) -> None:
     write_clustered(cells, path, ["row_key"], ["family", "qualifier"])
 
 
-def session_store_put_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def session_store_put_job(
+    spark: SparkSession, root: str, out: str | None = None, store: str | None = None
+) -> DataFrame:
     """Apply the cell puts to the session store and write a new snapshot.
 
-    The snapshot is written to a new folder; the store being read is never
-    overwritten.  Returns the snapshot's cells.
+    ``store`` names an existing snapshot of versioned cells to start from;
+    without it the store's cells are built from the sessions in the same
+    plan.  The snapshot is written to a new folder; the store being read is
+    never overwritten.  Returns the snapshot's cells.
     """
     base = job_dir(spark, "session_store_puts", root, out)
     t = ShopTables(spark, root)
-    store = session_store_load_job(spark, root, f"{base}/base")
-    cells = session_store.session_cells(store)
+    if store is None:
+        cells = session_store.session_cells(session_store.session_rows(t.sessions))
+    else:
+        cells = spark.read.parquet(store)
     merged = session_store.apply_puts(cells, t.session_puts)
     snapshot = fresh_path(spark, "session_store_snapshot") if out is None else f"{base}/snapshot"
     write_store_cells(merged, snapshot)

@@ -263,3 +263,22 @@ def test_streams_survive_restart_between_files(spark):
     assert quarantine.exceptAll(batch).count() == 0 and batch.exceptAll(quarantine).count() == 0
     clean = spark.read.parquet(f"{work}/valid/clean")
     assert clean.count() + quarantine.count() == len(tx)
+
+
+def test_json_array_files_read_as_rows(spark):
+    # Two made-up session chunks written as whole-file JSON arrays, one with an empty cart.
+    folder = tempfile.mkdtemp(prefix="json-array-")
+    root = data_dir("sf0.001")
+    rows = [r.asDict(recursive=True) for r in ShopTables(spark, root).sessions.limit(6).collect()]
+    for i, chunk in enumerate((rows[:3], rows[3:])):
+        if i == 1:
+            for rec in chunk:
+                rec["cart_contents"] = {}
+        with open(os.path.join(folder, f"sessions_{i}.json"), "w") as fh:
+            json.dump(chunk, fh)
+    from basketry.sources.tables import read_json_records
+
+    back = read_json_records(spark, os.path.join(folder, "sessions_*.json"), schemas.SESSIONS, multiline=True)
+    assert back.count() == 6
+    assert back.schema["cart_contents"].dataType.typeName() == "map"
+    assert back.where(F.size("cart_contents") == 0).count() >= 3
