@@ -15,6 +15,7 @@ from basketry.operators import (
     baskets,
     catalog,
     clickstream,
+    commerce,
     customers,
     normalize,
     propensity,
@@ -295,3 +296,17 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     return propensity.conversion_propensity(_t(spark, root).sessions)
+
+
+# --- session events ----------------------------------------------------------
+
+
+def session_page_events(spark: SparkSession, root: str) -> DataFrame:
+    return commerce.session_page_events(_t(spark, root).sessions)
+
+
+def rebuilt_sessions(spark: SparkSession, root: str) -> DataFrame:
+    sessions = _t(spark, root).sessions
+    return commerce.assemble_sessions(
+        commerce.session_page_events(sessions), commerce.session_headers(sessions)
+    )
