@@ -82,20 +82,24 @@ def user_dim(users: DataFrame, *columns: str) -> DataFrame:
     return distinct_copies(users.select(*cols))
 
 
-def distinct_copies(df: DataFrame) -> DataFrame:
+def distinct_copies(df: DataFrame, *key: str) -> DataFrame:
     """Collapse identical rows with a hash aggregate.
 
-    Used where rows sharing a key are promised to be identical copies: a
+    Used where rows sharing ``key`` are promised to be identical copies: a
     plain ``distinct`` then equals de-duplication by key, and it plans as a
-    hash aggregate with map-side pre-aggregation instead of the sort that
-    ``dropDuplicates`` needs for text columns.  Maps cannot be grouped (and
-    the raw carts may repeat a key), so a frame with a map column is
-    de-duplicated on its first column instead; operators derive what they
-    need from a map before de-duplicating wherever they can.
+    hash aggregate instead of the sort that ``dropDuplicates`` needs for
+    text columns.  The rows are hash-partitioned by ``key`` (default: the
+    first column) first, so only the key is hashed for the shuffle, the
+    aggregate needs no second exchange, and later steps keyed the same way
+    reuse the partitioning.  Maps cannot be grouped (and the raw carts may
+    repeat a key), so a frame with a map column is de-duplicated on its key
+    instead; operators derive what they need from a map first wherever they
+    can.
     """
+    keys = list(key) or [df.columns[0]]
     if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
-        return df.dropDuplicates([df.columns[0]])
-    return df.distinct()
+        return df.dropDuplicates(keys)
+    return df.repartition(*keys).distinct()
 
 
 def distinct_sessions(sessions: DataFrame, *columns: str) -> DataFrame:
