@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -234,12 +235,31 @@ def session_store_row_count(spark: SparkSession, root: str) -> DataFrame:
     return session_store.row_count(keys)
 
 
-def _stored_session_rows(spark: SparkSession, root: str) -> DataFrame:
-    path = job_dir(spark, "session_store", root)
-    session_store_load_job(spark, root, path)
+def stored_table(spark: SparkSession, path: str, build, rebuild: bool = False) -> DataFrame:
+    """Read the table stored at ``path``, building it first if it is missing.
+
+    ``build(path)`` writes the table.  Lookups therefore pay for the
+    clustered write once and afterwards read only the files and row groups
+    their key filter selects; pass ``rebuild=True`` after the input changed.
+    """
+    if not rebuild:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            pass
+    build(path)
     return spark.read.parquet(path)
 
 
+def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+    return stored_table(
+        spark,
+        job_dir(spark, "session_store", root),
+        lambda path: session_store_load_job(spark, root, path),
+        rebuild,
+    )
+
+
 def session_store_user_scan(spark: SparkSession, root: str, prefix: str = "user_00000001#") -> DataFrame:
     """One user's store rows by key prefix, in key order."""
     return session_store.prefix_scan(_stored_session_rows(spark, root), prefix).select(
@@ -274,24 +294,30 @@ def session_store_time_scan(
 
 def user_transactions_lookup(spark: SparkSession, root: str, user: str = "user_00000001") -> DataFrame:
     """All order rows of one user, served from orders clustered by user."""
-    path = job_dir(spark, "orders_by_user", root)
-    write_clustered(ShopTables(spark, root).transactions, path, ["user_id"], ["transaction_id"])
+    stored = stored_table(
+        spark,
+        job_dir(spark, "orders_by_user", root),
+        lambda path: write_clustered(
+            ShopTables(spark, root).transactions, path, ["user_id"], ["transaction_id"]
+        ),
+    )
     return (
-        spark.read.schema(TRANSACTIONS)
-        .parquet(path)
-        .where(F.col("user_id") == user)
+        stored.where(F.col("user_id") == user)
         .select("transaction_id", "session_id", "timestamp", "total", "payment_method", "status")
     )
 
 
 def category_products_lookup(spark: SparkSession, root: str, category: str = "cat_001") -> DataFrame:
     """All products of one category, served from products clustered by category."""
-    path = job_dir(spark, "products_by_category", root)
-    products = distinct_copies(ShopTables(spark, root).products)
-    write_clustered(products, path, ["category_id"], ["product_id"])
+    stored = stored_table(
+        spark,
+        job_dir(spark, "products_by_category", root),
+        lambda path: write_clustered(
+            distinct_copies(ShopTables(spark, root).products), path, ["category_id"], ["product_id"]
+        ),
+    )
     return (
-        spark.read.parquet(path)
-        .where(F.col("category_id") == category)
+        stored.where(F.col("category_id") == category)
         .select(
             "product_id",
             F.col("name").alias("product_name"),
@@ -304,12 +330,15 @@ def category_products_lookup(spark: SparkSession, root: str, category: str = "ca
 
 def user_sessions_lookup(spark: SparkSession, root: str, user: str = "user_00000001") -> DataFrame:
     """All sessions of one user, served from sessions clustered by user."""
-    path = job_dir(spark, "sessions_by_user", root)
-    sessions = distinct_copies(ShopTables(spark, root).sessions)
-    write_clustered(sessions, path, ["user_id"], ["session_id"])
+    stored = stored_table(
+        spark,
+        job_dir(spark, "sessions_by_user", root),
+        lambda path: write_clustered(
+            distinct_copies(ShopTables(spark, root).sessions), path, ["user_id"], ["session_id"]
+        ),
+    )
     return (
-        spark.read.parquet(path)
-        .where(F.col("user_id") == user)
+        stored.where(F.col("user_id") == user)
         .select("session_id", "start_time", "duration_seconds", "conversion_status", "referrer")
     )
 
