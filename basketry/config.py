@@ -16,11 +16,18 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed around.  AQE re-plans joins from measured
 # shuffle sizes (broadcasting a side only when it is measured to be small)
 # and splits skewed join partitions, such as the few best-selling products
-# or the busiest user, into several tasks.
+# or the busiest user, into several tasks; forcing it lets AQE add the
+# shuffle it needs when a de-duplicated dimension arrives already
+# partitioned.  Streaming de-duplication keeps one entry per key seen, so its
+# state lives in RocksDB on local disk rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
