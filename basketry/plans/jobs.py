@@ -215,7 +215,8 @@ def session_store_put_job(
     base = job_dir(spark, "session_store_puts", root, out)
     t = ShopTables(spark, root)
     if store is None:
-        cells = session_store.session_cells(session_store.session_rows(t.sessions))
+        # Copies of a session give identical cells, which the merge collapses.
+        cells = session_store.session_cells(session_store.session_rows(t.sessions, collapse_copies=False))
     else:
         cells = spark.read.parquet(store)
     merged = session_store.apply_puts(cells, t.session_puts)
@@ -228,7 +229,7 @@ def session_store_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Distinct row keys of the store after the puts."""
     t = ShopTables(spark, root)
     keys = (
-        session_store.session_rows(t.sessions)
+        session_store.session_rows(t.sessions, collapse_copies=False)
         .select("row_key")
         .unionByName(t.session_puts.select("row_key"))
     )

@@ -55,7 +55,7 @@ def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
 def stream_session_store_puts(spark: SparkSession, root: str) -> DataFrame:
     deltas, ckpt = _dirs(spark, "stream_session_store_puts", root)
     base_cells = session_store.session_cells(
-        session_store.session_rows(ShopTables(spark, root).sessions)
+        session_store.session_rows(ShopTables(spark, root).sessions, collapse_copies=False)
     )
     s.stream_session_store_puts(s.table_stream(spark, root, "session_puts"), deltas, ckpt)
     return s.store_with_deltas(spark, base_cells, deltas).select("row_key", "family", "qualifier", "value")
