@@ -28,16 +28,25 @@ def sorted_views(page_views: str = "page_views") -> Column:
     ``seq`` is the 1-based position in the raw list; views whose time does
     not parse sort after the others.
     """
-    tagged = F.transform(
+    parsed = F.transform(
         F.col(page_views),
         lambda v, i: F.struct(
-            parse_iso(v["timestamp"]).isNull().alias("no_ts"),
             parse_iso(v["timestamp"]).alias("ts"),
             (i + 1).cast("int").alias("seq"),
             v["page_type"].alias("page_type"),
             v["product_id"].alias("product_id"),
         ),
     )
+    tagged = F.transform(
+        parsed,
+        lambda p: F.struct(
+            p["ts"].isNull().alias("no_ts"),
+            p["ts"].alias("ts"),
+            p["seq"].alias("seq"),
+            p["page_type"].alias("page_type"),
+            p["product_id"].alias("product_id"),
+        ),
+    )
     return F.array_sort(tagged)
 
 
@@ -76,20 +85,19 @@ def page_dwell(sessions: DataFrame) -> DataFrame:
     base = distinct_sessions(sessions, "start_time", "duration_seconds", "page_views").select(
         "session_id", sorted_views().alias("v"), session_end().alias("end_ts")
     )
-    rows = base.select(
-        "session_id",
-        "end_ts",
-        F.col("v"),
-        F.posexplode("v").alias("k", "view"),
-    )
-    nxt = F.try_element_at("v", (F.col("k") + 2).cast("int"))
-    next_ts = F.when(nxt.isNull(), F.col("end_ts")).otherwise(nxt["ts"])
-    return rows.select(
-        "session_id",
-        F.col("view.seq").alias("seq"),
-        F.col("view.page_type").alias("page_type"),
-        seconds_between(F.col("view.ts"), next_ts).alias("dwell_seconds"),
-    )
+
+    def dwell(view: Column, i: Column) -> Column:
+        following = F.try_element_at(F.col("v"), (i + 2).cast("int"))
+        until = F.when(following.isNull(), F.col("end_ts")).otherwise(following["ts"])
+        return F.struct(
+            view["seq"].alias("seq"),
+            view["page_type"].alias("page_type"),
+            seconds_between(view["ts"], until).alias("dwell_seconds"),
+        )
+
+    # Next-view times are resolved inside each session's array, so the
+    # exploded rows carry only their own three fields.
+    return base.select("session_id", F.inline(F.transform("v", dwell)))
 
 
 PAGE_DWELL_SQL = f"""
