@@ -1,0 +1,58 @@
+"""Joining a large fact table to a dimension when a few keys are very hot.
+
+A shuffle join sends every row of one key to one task, so a product that
+appears on a third of all order lines, or the busiest user's sessions, would
+stall a plain sort-merge join.  :func:`join_dimension` splits the join:
+
+* the ``max_hot`` most frequent keys of the fact (a distributed top-k over
+  partial counts of the key column) join a broadcast slice of the dimension
+  holding only those keys, at most ``max_hot`` rows because the dimension has
+  one row per key;
+* all other rows use an ordinary shuffle join, where no key is hot any more;
+* rows with a null key never match, so they skip the join and, for a left
+  join, get null dimension columns.
+
+The result equals ``fact.join(dim, key, how)`` for ``how`` in ``left`` and
+``inner`` when ``dim`` has at most one row per key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_HOT = 256
+
+
+def hot_keys(fact: DataFrame, key: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+    """The ``max_hot`` most frequent non-null values of ``key`` (one column)."""
+    return (
+        fact.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count("*").alias("_n"))
+        .orderBy(F.desc("_n"), F.asc(key))
+        .limit(max_hot)
+        .select(key)
+    )
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, key: str, how: str = "left", max_hot: int = DEFAULT_MAX_HOT
+) -> DataFrame:
+    """``fact`` joined to a one-row-per-key ``dim`` on ``key``, hot keys split off."""
+    if how not in ("left", "inner"):
+        raise ValueError("join_dimension supports left and inner joins")
+    hot = F.broadcast(hot_keys(fact, key, max_hot))
+    with_key = fact.where(F.col(key).isNotNull())
+    hot_part = with_key.join(hot, key, "left_semi").join(
+        F.broadcast(dim.join(hot, key, "left_semi")), key, how
+    )
+    cold_part = with_key.join(hot, key, "left_anti").join(dim, key, how)
+    out = hot_part.unionByName(cold_part)
+    if how == "left":
+        dim_cols = [c for c in dim.columns if c != key]
+        null_part = fact.where(F.col(key).isNull()).select(
+            *fact.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
+        )
+        out = out.unionByName(null_part.select(*out.columns))
+    return out
