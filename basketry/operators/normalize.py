@@ -88,18 +88,18 @@ def distinct_copies(df: DataFrame, *key: str) -> DataFrame:
     Used where rows sharing ``key`` are promised to be identical copies: a
     plain ``distinct`` then equals de-duplication by key, and it plans as a
     hash aggregate instead of the sort that ``dropDuplicates`` needs for
-    text columns.  The rows are hash-partitioned by ``key`` (default: the
-    first column) first, so only the key is hashed for the shuffle, the
-    aggregate needs no second exchange, and later steps keyed the same way
-    reuse the partitioning.  Maps cannot be grouped (and the raw carts may
-    repeat a key), so a frame with a map column is de-duplicated on its key
-    instead; operators derive what they need from a map first wherever they
-    can.
+    text columns.  The aggregate runs partially in every map task before
+    the shuffle, so a row delivered millions of times (a third of a table,
+    say) leaves each task once instead of sending every copy to the one task
+    owning its key.  Maps cannot be grouped (and the raw carts may repeat a
+    key), so a frame with a map column is de-duplicated on ``key`` (default:
+    the first column) instead, which also combines map-side; operators
+    derive what they need from a map first wherever they can.
     """
     keys = list(key) or [df.columns[0]]
     if any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
         return df.dropDuplicates(keys)
-    return df.repartition(*keys).distinct()
+    return df.distinct()
 
 
 def distinct_sessions(sessions: DataFrame, *columns: str) -> DataFrame:

@@ -59,3 +59,14 @@ def test_reports_read_only_needed_columns(spark):
     text = plan_text(q.category_revenue(spark, data_dir("sf0.001"))).split("== Physical Plan ==")[1]
     assert "ReadSchema: struct<transaction_id:string,items:" in text
     assert "payment_method" not in text
+
+
+def test_repeated_rows_collapse_before_the_shuffle(spark):
+    """A row delivered many times is reduced in each map task, not in the one task owning its key."""
+    from basketry.operators.normalize import distinct_copies
+
+    df = spark.createDataFrame([("s1", "a")] * 50 + [("s2", "b")], "session_id string, value string")
+    physical = plan_text(distinct_copies(df)).split("== Physical Plan ==")[1]
+    exchange = physical.index("Exchange")
+    assert "HashAggregate" in physical[exchange:], physical
+    assert sorted(distinct_copies(df).collect()) == [("s1", "a"), ("s2", "b")]
