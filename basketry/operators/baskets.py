@@ -72,7 +72,7 @@ def pair_counts(transactions: DataFrame) -> DataFrame:
 
 def product_affinity(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Number of orders holding each pair of products, with names; no minimum support."""
-    names = product_dim(products).select("product_id", "product_name")
+    names = product_dim(products, "product_name")
     a_names = names.withColumnRenamed("product_id", "product_a").withColumnRenamed(
         "product_name", "product_a_name"
     )

@@ -113,7 +113,7 @@ def session_carts(cart_adds: DataFrame, products: DataFrame, per_add_cap: int =
     is the product's base price.  Lines left with no units are removed, so a
     session that only tried sold-out products has an empty cart.
     """
-    dims = product_dim(products).select("product_id", "base_price", "current_stock")
+    dims = product_dim(products, "base_price", "current_stock")
     lines = (
         cart_adds.groupBy("session_id", "product_id")
         .agg(F.sum(F.least(F.col("quantity"), F.lit(per_add_cap))).alias("wanted"))

@@ -54,21 +54,23 @@ def clean_users(users: DataFrame) -> DataFrame:
     )
 
 
-def product_dim(products: DataFrame) -> DataFrame:
+def product_dim(products: DataFrame, *columns: str) -> DataFrame:
     """One row per product id with the columns reports join on.
 
     Rows sharing a product id are identical copies, so any one is kept.
+    ``columns`` picks which of ``product_name, category_id, base_price,
+    current_stock, is_active`` to keep (default: all); only those are read
+    from the source and travel through the de-duplicating shuffle.
     """
-    return distinct_copies(
-        products.select(
-            "product_id",
-            F.col("name").alias("product_name"),
-            "category_id",
-            "base_price",
-            "current_stock",
-            "is_active",
-        )
-    )
+    source = {
+        "product_name": F.col("name").alias("product_name"),
+        "category_id": F.col("category_id"),
+        "base_price": F.col("base_price"),
+        "current_stock": F.col("current_stock"),
+        "is_active": F.col("is_active"),
+    }
+    wanted = columns or tuple(source)
+    return distinct_copies(products.select("product_id", *[source[c] for c in wanted]))
 
 
 def category_dim(categories: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def enriched_line_items(
     ``how="inner"`` drops them, as a document-store lookup-and-unwind does.
     Product rows are de-duplicated before the join so lines never multiply.
     """
-    prods = product_dim(products).select("product_id", "product_name", "category_id")
+    prods = product_dim(products, "product_name", "category_id")
     cats = category_dim(categories)
     return lines.join(prods, "product_id", how).join(cats, "category_id", how)
 

@@ -51,7 +51,7 @@ def _product_sales(transactions: DataFrame) -> DataFrame:
 
 def top_products(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Per product sold: units, line revenue and distinct orders, best sellers first."""
-    names = product_dim(products).select("product_id", "product_name", "category_id")
+    names = product_dim(products, "product_name", "category_id")
     return (
         _product_sales(transactions)
         .join(names, "product_id", "left")
@@ -89,7 +89,7 @@ def chart_top_products(transactions: DataFrame, products: DataFrame, k: int = 10
         F.sum("quantity").alias("total_quantity_sold")
     )
     top = units.orderBy(F.desc("total_quantity_sold"), F.asc("product_id")).limit(k)
-    names = product_dim(products).select("product_id", "product_name")
+    names = product_dim(products, "product_name")
     return (
         top.join(names, "product_id", "left")
         .select("product_id", "product_name", "total_quantity_sold")
@@ -128,7 +128,7 @@ LIMIT 10
 
 
 def _lines_with_category(transactions: DataFrame, products: DataFrame, how: str) -> DataFrame:
-    cats = product_dim(products).select("product_id", "category_id")
+    cats = product_dim(products, "category_id")
     return order_lines(transactions).join(cats, "product_id", how)
 
 
@@ -212,7 +212,7 @@ def category_monthly_revenue(transactions: DataFrame, products: DataFrame) -> Da
         F.col("item.quantity").alias("quantity"),
         F.col("item.subtotal").alias("item_subtotal"),
     )
-    cats = product_dim(products).select("product_id", "category_id")
+    cats = product_dim(products, "category_id")
     return (
         lines.join(cats, "product_id", "left")
         .groupBy("category_id", "revenue_month")
@@ -250,7 +250,7 @@ def top_products_per_category(
     units = order_lines(transactions).groupBy("product_id").agg(
         F.sum("quantity").alias("units")
     )
-    cats = product_dim(products).select("product_id", "category_id")
+    cats = product_dim(products, "category_id")
     ranked = top_k_per_group(
         units.join(cats, "product_id", "inner"),
         group_cols=["category_id"],
@@ -443,7 +443,7 @@ FROM shop_transactions GROUP BY ALL
 
 def remaining_stock(products: DataFrame) -> DataFrame:
     """Units left in stock over the catalogue, each product counted once."""
-    return product_dim(products).agg(F.sum("current_stock").alias("remaining_units"))
+    return product_dim(products, "current_stock").agg(F.sum("current_stock").alias("remaining_units"))
 
 
 REMAINING_STOCK_SQL = f"""

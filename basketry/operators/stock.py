@@ -79,7 +79,7 @@ def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
-    stock = product_dim(products).select("product_id", F.col("current_stock").alias("_start"))
+    stock = product_dim(products, "current_stock").withColumnRenamed("current_stock", "_start")
     req = requests.select(
         "transaction_id",
         "line",

@@ -70,3 +70,11 @@ def test_repeated_rows_collapse_before_the_shuffle(spark):
     exchange = physical.index("Exchange")
     assert "HashAggregate" in physical[exchange:], physical
     assert sorted(distinct_copies(df).collect()) == [("s1", "a"), ("s2", "b")]
+
+
+def test_product_dimension_reads_only_joined_columns(spark):
+    text = plan_text(q.top_products(spark, data_dir("sf0.001"))).split("== Physical Plan ==")[1]
+    product_scans = [line for line in text.splitlines() if "ReadSchema: struct<product_id:string" in line]
+    assert product_scans
+    for line in product_scans:
+        assert "base_price" not in line and "current_stock" not in line and "is_active" not in line
