@@ -256,3 +256,74 @@ def test_allocate_rejected_request_consumes_nothing(spark):
     )
     out = stock.allocate_stock(stock.order_requests(tx), products).orderBy("transaction_id")
     assert rows(out, "accepted", "stock_after") == [(True, 2), (False, 2), (True, 0), (False, 0)]
+
+
+def _basket_orders(spark):
+    # Made-up orders: repeated rows, a re-sent order with another status and
+    # an extra line, null and empty item lists, a null product id and a
+    # product bought twice in one order.
+    def order(tid, status, *products):
+        items = None if products == (None,) else [_item(p, 1, 1.0) for p in products]
+        return (tid, None, "u1", "2024-01-01T00:00:00", items, 1.0, 0.0, 1.0, "card", status)
+
+    raw = [
+        order("a", "completed", "x", "y", "z"),
+        order("a", "completed", "x", "y", "z"),
+        order("b", "pending", "x", "y"),
+        order("b", "completed", "x", "y", "w"),
+        order("c", "completed", "y", "z", "z"),
+        order("d", "completed", "x", None, "z"),
+        order("e", "completed", None),
+        order("f", "completed"),
+        order("g", "completed", "x", "y", "z", "w"),
+    ]
+    return spark.createDataFrame(raw, schemas.TRANSACTIONS), raw
+
+
+def _brute_force_baskets(raw):
+    from itertools import combinations
+
+    per_order = {}
+    for row in raw:
+        transaction_id, items = row[0], row[4]
+        per_order.setdefault(transaction_id, set()).update(
+            i["product_id"] for i in (items or []) if i["product_id"]
+        )
+    full = [b for b in per_order.values() if b]
+    counts = {}
+    for b in full:
+        for size in range(1, len(b) + 1):
+            for subset in combinations(sorted(b), size):
+                counts[subset] = counts.get(subset, 0) + 1
+    return full, counts
+
+
+@pytest.mark.parametrize("min_share", [0.0001, 0.3, 0.5, 0.9])
+def test_frequent_itemsets_equal_brute_force(spark, min_share):
+    import math
+
+    df, raw = _basket_orders(spark)
+    full, counts = _brute_force_baskets(raw)
+    m = math.ceil(min_share * len(full))
+    expected = {k: v for k, v in counts.items() if v >= m}
+    got = baskets.frequent_itemsets(df, min_share=min_share).collect()
+    assert {tuple(r.itemset): r.support for r in got} == expected
+    assert all(r.size == len(r.itemset) for r in got)
+
+
+def test_association_rules_equal_brute_force(spark):
+    df, raw = _basket_orders(spark)
+    full, counts = _brute_force_baskets(raw)
+    n = len(full)
+    expected = {}
+    for (a, b), together in ((k, v) for k, v in counts.items() if len(k) == 2):
+        if together >= 2:
+            for x, y in ((a, b), (b, a)):
+                expected[(x, y)] = (together, together / counts[(x,)], together * n / (counts[(x,)] * counts[(y,)]))
+    got = {
+        (r.antecedent, r.consequent): (r.together, r.confidence, r.lift)
+        for r in baskets.association_rules(df, min_together=2).collect()
+    }
+    assert got.keys() == expected.keys()
+    for k, (t, c, lift) in expected.items():
+        assert got[k][0] == t and got[k][1] == pytest.approx(c) and got[k][2] == pytest.approx(lift)
