@@ -24,6 +24,7 @@ from basketry.schemas import DATASETS, SESSIONS, TRANSACTIONS
 from basketry.sources.files import (
     count_files,
     read_csv_report,
+    source_signature,
     write_clustered,
     write_csv_report,
     write_json_chunks,
@@ -236,20 +237,26 @@ def session_store_row_count(spark: SparkSession, root: str) -> DataFrame:
     return session_store.row_count(keys)
 
 
-def stored_table(spark: SparkSession, path: str, build, rebuild: bool = False) -> DataFrame:
-    """Read the table stored at ``path``, building it first if it is missing.
-
-    ``build(path)`` writes the table.  Lookups therefore pay for the
-    clustered write once and afterwards read only the files and row groups
-    their key filter selects; pass ``rebuild=True`` after the input changed.
+def stored_table(
+    spark: SparkSession, path: str, build, sources: tuple[DataFrame, ...] = (), rebuild: bool = False
+) -> DataFrame:
+    """Read the table stored from ``sources`` under ``path``, building it first if missing.
+
+    ``build(folder)`` writes the table.  The folder is ``path`` plus a digest
+    of the source files (:func:`basketry.sources.source_signature`), so
+    lookups pay for the clustered write once per version of their input and
+    afterwards read only the files and row groups their key filter selects;
+    a changed input gets a new table rather than stale rows.  Pass
+    ``rebuild=True`` to rewrite it anyway.
     """
+    folder = f"{path}/{source_signature(*sources)}" if sources else path
     if not rebuild:
         try:
-            return spark.read.parquet(path)
+            return spark.read.parquet(folder)
         except AnalysisException:
             pass
-    build(path)
-    return spark.read.parquet(path)
+    build(folder)
+    return spark.read.parquet(folder)
 
 
 def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
@@ -257,6 +264,7 @@ def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False)
         spark,
         job_dir(spark, "session_store", root),
         lambda path: session_store_load_job(spark, root, path),
+        (ShopTables(spark, root).sessions,),
         rebuild,
     )
 
@@ -301,6 +309,7 @@ def user_transactions_lookup(spark: SparkSession, root: str, user: str = "user_0
         lambda path: write_clustered(
             ShopTables(spark, root).transactions, path, ["user_id"], ["transaction_id"]
         ),
+        (ShopTables(spark, root).transactions,),
     )
     return (
         stored.where(F.col("user_id") == user)
@@ -316,6 +325,7 @@ def category_products_lookup(spark: SparkSession, root: str, category: str = "ca
         lambda path: write_clustered(
             distinct_copies(ShopTables(spark, root).products), path, ["category_id"], ["product_id"]
         ),
+        (ShopTables(spark, root).products,),
     )
     return (
         stored.where(F.col("category_id") == category)
@@ -337,6 +347,7 @@ def user_sessions_lookup(spark: SparkSession, root: str, user: str = "user_00000
         lambda path: write_clustered(
             distinct_copies(ShopTables(spark, root).sessions), path, ["user_id"], ["session_id"]
         ),
+        (ShopTables(spark, root).sessions,),
     )
     return (
         stored.where(F.col("user_id") == user)

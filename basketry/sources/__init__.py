@@ -4,6 +4,7 @@ from basketry.sources.tables import ShopTables, read_dataset, read_json_records
 from basketry.sources.files import (
     count_files,
     read_csv_report,
+    source_signature,
     write_clustered,
     write_csv_report,
     write_json_chunks,
@@ -16,6 +17,7 @@ __all__ = [
     "read_csv_report",
     "read_dataset",
     "read_json_records",
+    "source_signature",
     "write_clustered",
     "write_csv_report",
     "write_json_chunks",

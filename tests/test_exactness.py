@@ -282,3 +282,22 @@ def test_json_array_files_read_as_rows(spark):
     assert back.count() == 6
     assert back.schema["cart_contents"].dataType.typeName() == "map"
     assert back.where(F.size("cart_contents") == 0).count() >= 3
+
+
+def test_stored_lookup_follows_a_changed_input(spark, tmp_path):
+    # Made-up orders; the table is rewritten between the two lookups.
+    root = str(tmp_path / "shop")
+
+    def orders(*ids):
+        rows = [(i, None, "u1", "2024-01-01T00:00:00", [], 1.0, 0.0, 1.0, "card", "completed") for i in ids]
+        spark.createDataFrame(rows, schemas.TRANSACTIONS).write.mode("overwrite").parquet(
+            f"{root}/shop_transactions.parquet"
+        )
+
+    orders("t1")
+    first = sorted(r.transaction_id for r in jobs.user_transactions_lookup(spark, root, "u1").collect())
+    again = sorted(r.transaction_id for r in jobs.user_transactions_lookup(spark, root, "u1").collect())
+    orders("t1", "t2")
+    changed = sorted(r.transaction_id for r in jobs.user_transactions_lookup(spark, root, "u1").collect())
+    assert first == again == ["t1"]
+    assert changed == ["t1", "t2"]
