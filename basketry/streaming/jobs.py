@@ -171,32 +171,35 @@ def stream_order_validation(
     """Validate arriving orders into ``out/clean`` and ``out/quarantine``.
 
     Checks run per micro-batch against the static user and product tables.
-    A row passing them is a repeat when its (order id, status) was already
-    accepted by an earlier batch, or by an earlier copy in the same batch.
+    A row passing them is a repeat when its (order id, status) arrived in an
+    earlier batch, or as an earlier copy in the same batch.  Earlier
+    arrivals are known from streaming state, not by re-reading the output:
+    the stream is unioned with its own ``dropDuplicates`` on that pair, so
+    each batch also carries the first-ever arrival of every pair that is new
+    in it, and the state holds one key per pair.  Copies are identical and
+    the checks deterministic, so a pair that arrived earlier and passes was
+    accepted then.
     """
     clean, quarantine = f"{out}/clean", f"{out}/quarantine"
-    spark = orders.sparkSession
-
-    def earlier_clean(batch_id: int) -> DataFrame | None:
-        try:
-            seen = spark.read.parquet(clean)
-        except AnalysisException:
-            return None
-        return seen.where(F.col("batch") < batch_id).select("transaction_id", "status").distinct()
+    keys = ["transaction_id", "status"]
+    firsts = orders.dropDuplicates(keys).withColumn("_first", F.lit(True))
+    tagged = orders.withColumn("_first", F.lit(False)).unionByName(firsts)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        reasons = quality.validation_reasons(batch, users, products)
-        seen = earlier_clean(batch_id)
-        if seen is not None:
-            reasons = reasons.join(
-                seen.withColumn("seen", F.lit(True)), ["transaction_id", "status"], "left"
-            ).withColumn("seen", F.coalesce("seen", F.lit(False)))
-        reasons = reasons.cache()
+        rows = batch.where(~F.col("_first")).drop("_first")
+        new = batch.where(F.col("_first")).select(*keys).distinct().withColumn("_new", F.lit(True))
+        reasons = (
+            quality.validation_reasons(rows, users, products)
+            .join(new, keys, "left")
+            .withColumn("seen", F.col("_new").isNull())
+            .drop("_new")
+            .cache()
+        )
         quality.rejected_rows(reasons).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        quality.valid_rows(batch, reasons).write.mode("overwrite").parquet(f"{clean}/batch={batch_id}")
+        quality.valid_rows(rows, reasons).write.mode("overwrite").parquet(f"{clean}/batch={batch_id}")
         reasons.unpersist()
 
-    run_until_caught_up(orders.writeStream.foreachBatch(process), checkpoint)
+    run_until_caught_up(tagged.writeStream.foreachBatch(process), checkpoint)
 
 
 # --- session store puts -------------------------------------------------------
