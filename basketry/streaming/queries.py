@@ -44,7 +44,9 @@ def stream_session_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
-    out, ckpt = _dirs(spark, "stream_order_validation", root)
+    # The folder names the plan: a checkpoint only resumes the plan that wrote it,
+    # so this state-keyed version of the job keeps its own checkpoint and output.
+    out, ckpt = _dirs(spark, "stream_order_validation_keyed", root)
     t = ShopTables(spark, root)
     s.stream_order_validation(
         s.table_stream(spark, root, "shop_transactions"), t.users, t.products, out, ckpt
