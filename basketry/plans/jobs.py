@@ -191,11 +191,21 @@ def dedupe_transactions_job(spark: SparkSession, root: str, out: str | None = No
 
 
 def session_store_load_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the key-sorted session store from every session; return it."""
-    path = job_dir(spark, "session_store", root, out)
+    """Build the key-sorted session store from every session; return it.
+
+    With ``out`` the store is written there.  Without it the store goes to
+    the shared location the store scans read (keyed by a digest of the
+    sessions' files), replacing any earlier build of the same input.
+    """
+    if out is None:
+        return _stored_session_rows(spark, root, rebuild=True)
+    _write_session_store(spark, root, out)
+    return spark.read.parquet(out)
+
+
+def _write_session_store(spark: SparkSession, root: str, path: str) -> None:
     rows = session_store.session_rows(ShopTables(spark, root).sessions)
     write_key_sorted(rows, path, "row_key")
-    return spark.read.parquet(path)
 
 
 def write_store_cells(cells: DataFrame, path: str) -> None:
@@ -263,7 +273,7 @@ def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False)
     return stored_table(
         spark,
         job_dir(spark, "session_store", root),
-        lambda path: session_store_load_job(spark, root, path),
+        lambda path: _write_session_store(spark, root, path),
         (ShopTables(spark, root).sessions,),
         rebuild,
     )
