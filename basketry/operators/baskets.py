@@ -33,6 +33,20 @@ def baskets(transactions: DataFrame) -> DataFrame:
     )
 
 
+def basket_count(transactions: DataFrame) -> int:
+    """Number of non-empty baskets: order ids with at least one line naming a product.
+
+    Equal to counting the non-empty rows of :func:`baskets`, but only order
+    ids (de-duplicated on the map side) travel through the shuffle.
+    """
+    return (
+        transactions.where(F.exists("items", lambda x: x["product_id"].isNotNull()))
+        .select("transaction_id")
+        .distinct()
+        .count()
+    )
+
+
 def _pairs_of(products: Column) -> Column:
     """Array of ``struct(product_a, product_b)`` for every a < b of a sorted array."""
     return F.flatten(
@@ -119,7 +133,7 @@ def association_rules(transactions: DataFrame, min_together: int = 5) -> DataFra
     row per direction.
     """
     b = baskets(transactions).where(F.array_size("products") > 0)
-    n_baskets = b.count()
+    n_baskets = basket_count(transactions)
     item_counts = b.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(
         F.count("*").alias("n_item")
     )
@@ -177,7 +191,7 @@ def frequent_itemsets(transactions: DataFrame, min_share: float = 0.002) -> Data
     from pyspark.ml.fpm import FPGrowth
 
     b = baskets(transactions).where(F.array_size("products") > 0).select("products")
-    n = b.count()
+    n = basket_count(transactions)
     if n == 0:
         return b.select(
             F.col("products").alias("itemset"),
