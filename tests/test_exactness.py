@@ -301,3 +301,48 @@ def test_stored_lookup_follows_a_changed_input(spark, tmp_path):
     changed = sorted(r.transaction_id for r in jobs.user_transactions_lookup(spark, root, "u1").collect())
     assert first == again == ["t1"]
     assert changed == ["t1", "t2"]
+
+
+def test_streamed_puts_equal_batch_puts_despite_late_versions(spark, tmp_path):
+    # Shuffle the puts so older versions of a cell arrive after newer ones,
+    # stream half of the files, stop, then stream the rest.
+    root = data_dir("odd")
+    src, work = tmp_path / "src", tmp_path / "work"
+    src.mkdir()
+    puts = pd.read_parquet(f"{root}/session_puts.parquet").sample(frac=1.0, random_state=7)
+    parts = [puts.iloc[i::5] for i in range(5)]
+    base_cells = session_store.session_cells(
+        session_store.session_rows(ShopTables(spark, root).sessions, collapse_copies=False)
+    )
+
+    def run():
+        stream = sj.table_stream(spark, str(src), "session_puts")
+        sj.stream_session_store_puts(stream, str(work / "deltas"), str(work / "ckpt"))
+
+    for i, part in enumerate(parts[:2]):
+        part.to_parquet(src / f"session_puts-{i}.parquet")
+    run()
+    for i, part in enumerate(parts[2:], start=2):
+        part.to_parquet(src / f"session_puts-{i}.parquet")
+    run()
+    got = sj.store_with_deltas(spark, base_cells, str(work / "deltas")).select(
+        "row_key", "family", "qualifier", "value"
+    )
+    expected = jobs.session_store_put_job(spark, root, str(tmp_path / "batch"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_late_older_put_never_overwrites(spark, tmp_path):
+    # Made-up puts for one cell: version 5 arrives first, version 3 later.
+    src, work = tmp_path / "src", tmp_path / "work"
+    src.mkdir()
+    schema = schemas.TABLE_SCHEMAS["session_puts"]
+    base = spark.createDataFrame([], "row_key string, family string, qualifier string, value string")
+    for i, (version, value) in enumerate([(5, "new"), (3, "old")]):
+        spark.createDataFrame([("u#t#s", "info", "end_time", value, version)], schema).toPandas().to_parquet(
+            src / f"session_puts-{i}.parquet"
+        )
+        stream = sj.table_stream(spark, str(src), "session_puts")
+        sj.stream_session_store_puts(stream, str(work / "deltas"), str(work / "ckpt"))
+    got = sj.store_with_deltas(spark, base, str(work / "deltas")).collect()
+    assert [(r.row_key, r.value, r.version) for r in got] == [("u#t#s", "new", 5)]
