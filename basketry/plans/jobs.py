@@ -58,9 +58,12 @@ REPORT_SCHEMAS = {
     "average_transaction_value double",
 }
 
-# Reports whose size grows with the square of the catalogue are written as
-# several ordered part files instead of being funnelled through one task.
-MULTI_FILE_REPORTS = {"product_affinity"}
+# Reports that grow with the data (one row per buying user, per product sold,
+# per pair of products bought together) are written as several ordered part
+# files instead of being funnelled through one task; the category, cohort
+# and monthly reports are bounded by the catalogue and calendar and stay
+# single files.
+MULTI_FILE_REPORTS = {"top_products", "user_segments", "product_affinity"}
 
 
 def standard_reports(t: ShopTables) -> dict[str, DataFrame]:
