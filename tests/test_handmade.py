@@ -327,3 +327,26 @@ def test_association_rules_equal_brute_force(spark):
     assert got.keys() == expected.keys()
     for k, (t, c, lift) in expected.items():
         assert got[k][0] == t and got[k][1] == pytest.approx(c) and got[k][2] == pytest.approx(lift)
+
+
+def test_only_exact_iso_text_parses(spark):
+    from datetime import datetime
+
+    from basketry.functions.timeparse import parse_iso
+
+    cases = {
+        "2024-02-29T10:00:00": datetime(2024, 2, 29, 10, 0, 0),
+        "2023-02-29T10:00:00": None,
+        "2024-01-05T24:00:00": None,
+        "2024-01-05 10:00:00": None,
+        "2024-01-05T10:00:00Z": None,
+        "2024-01-05T10:00:00.5": None,
+        " 2024-01-05T10:00:00": None,
+        "2024-01-05T10:00:00 ": None,
+        "2024-01-05T10:00:00\n": None,
+        "2024-01-05T10:00:00\r\n": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.ts for r in df.select("s", parse_iso("s").alias("ts")).collect()}
+    assert got == cases
