@@ -346,3 +346,35 @@ def test_late_older_put_never_overwrites(spark, tmp_path):
         sj.stream_session_store_puts(stream, str(work / "deltas"), str(work / "ckpt"))
     got = sj.store_with_deltas(spark, base, str(work / "deltas")).collect()
     assert [(r.row_key, r.value, r.version) for r in got] == [("u#t#s", "new", 5)]
+
+
+def test_approx_top_products_bounds_on_skewed_odd_orders(spark):
+    # Made-up orders: one product with ~40% of units, a few mid-sized ones,
+    # a long tail of 3000 products (more counters than a summary keeps), lines
+    # with a null product id or quantity, and null or empty item lists.
+    def item(p, qty):
+        return {"product_id": p, "quantity": qty, "unit_price": 1.0, "subtotal": 1.0}
+
+    rows = []
+    for i in range(3000):
+        items = [item(f"tail{i:04d}", 1 + i % 3), item("hot", 3), item(f"mid{i % 4}", 1 if i % 5 else 2)]
+        if i % 50 == 0:
+            items.append(item(None, 5))
+        if i % 70 == 0:
+            items.append(item("hot", None))
+        rows.append((f"t{i}", None, "u", "2024-01-01T00:00:00", items, 1.0, 0.0, 1.0, "card", "completed"))
+    rows += [("n1", None, "u", "2024-01-01T00:00:00", None, 1.0, 0.0, 1.0, "card", "completed")]
+    rows += [("e1", None, "u", "2024-01-01T00:00:00", [], 1.0, 0.0, 1.0, "card", "completed")]
+    tx = spark.createDataFrame(rows, schemas.TRANSACTIONS).repartition(7)
+
+    units: Counter = Counter()
+    for r in rows:
+        for it in r[4] or []:
+            if it["quantity"] is not None:
+                units[it["product_id"]] += it["quantity"]
+    total = sum(units.values())
+    got = {r.product_id: r.est_units for r in approx.approx_top_products(tx).collect()}
+    assert {p for p, u in units.items() if u >= 0.01 * total} <= set(got)
+    assert not {p for p, u in units.items() if u < 0.005 * total} & set(got)
+    assert all(abs(units[p] - v) <= 0.005 * total for p, v in got.items())
+    assert "hot" in got and None in got
