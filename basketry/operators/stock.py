@@ -15,17 +15,21 @@ The replay here is exact and splits every product over many tasks:
    requests are range-partitioned by (product, order), each partition sums
    its own segment of a product, and segment offsets come from a small
    per-segment table.
-2. After the first rejection the remaining stock is below that request's
-   quantity, so it is smaller than the largest quantity ``Q``.  Every later
-   acceptance lowers it by at least one unit, so at most ``Q - 1`` further
-   requests of a product can be accepted.  Each is found by one distributed
-   "first request after the previous acceptance that fits" aggregate, run
-   for all products at once; a product needs at most ``Q - 1`` such rounds.
+2. After the first rejection the remaining stock ``s1`` is below that
+   request's quantity, so below the largest quantity.  Stock only falls from
+   there, so once a request of quantity ``v`` is rejected every later
+   ``v``-request is too: the accepted ``v``-requests are the first ones of
+   that quantity, at most ``s1 / v`` of them.  A skew-safe top-k per
+   (product, quantity) keeps only those few, and each product's survivors,
+   a list bounded by ``s1 (1 + 1/2 + ... )``, are replayed in order with an
+   array ``aggregate`` inside one row.  Dropped requests would have been
+   rejected and change no stock, so the replay is exact.
 3. Every other request's stock is the stock after the latest acceptance
    before it, looked up in that product's short list of acceptances.
 
-Only aggregates, a per-segment window and joins against tables with one
-row per product or segment run, so no group is ever gathered in one task.
+Only aggregates, a per-segment window, a bucketed top-k and joins against
+tables with one row per product or segment run, so no group is ever
+gathered in one task.
 Null or negative quantities are invalid requests: rejected, consuming
 nothing.  Requests for unknown products are rejected with a null
 ``stock_after``.
@@ -35,10 +39,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.config import checkpoint_root
 from basketry.functions.timeparse import parse_iso
 from basketry.operators.normalize import product_dim
+from basketry.operators.ranking import top_k_per_group
 
 OUTPUT = ["transaction_id", "line", "product_id", "quantity", "accepted", "stock_after"]
 ORDER = ["_o_invalid_ts", "_o_ts", "transaction_id", "line"]
@@ -142,34 +148,53 @@ def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("f._start") - (F.col("f._cum") - F.col("f._q"))).alias("_s1"),
     ).checkpoint()
 
-    candidates = tail.where(F.col("_valid") & (F.col("_q") >= 1)).select("product_id", "_key", "_q")
-    state = first.where(F.col("_s1") >= 1).select(
-        "product_id", F.col("_first_key").alias("_last"), F.col("_s1").alias("_s")
+    # After the first rejection stock only falls, so once a request of
+    # quantity v is rejected every later v-request is rejected too: the
+    # accepted v-requests are the first ones of that quantity, at most
+    # floor(s1 / v) of them (s1 is below the largest quantity).  A skew-safe
+    # top-k keeps those few per (product, quantity); each product's
+    # survivors, a bounded list, are then replayed in order inside one row.
+    limit = first.agg(F.max("_s1")).first()[0] or 0
+    candidates = tail.where(
+        F.col("_valid") & (F.col("_q") >= 1) & (F.col("_q") <= F.lit(limit))
+    ).select("product_id", "transaction_id", "_key", "_q")
+    if limit > 0:
+        candidates = top_k_per_group(
+            candidates, ["product_id", "_q"], [F.col("_key")], limit, "transaction_id", rank_col="_rk"
+        )
+    else:
+        candidates = candidates.withColumn("_rk", F.lit(1))
+    bounded = candidates.join(first.select("product_id", "_s1"), "product_id").where(
+        (F.col("_q") <= F.col("_s1")) & (F.col("_rk") * F.col("_q") <= F.col("_s1"))
+    )
+    event = T.StructType(
+        [T.StructField("k", tail.schema["_key"].dataType), T.StructField("s", T.LongType())]
     )
-    events = state.limit(0)
-    while True:
-        nxt = (
-            candidates.join(state, "product_id")
-            .where((F.col("_key") > F.col("_last")) & (F.col("_q") <= F.col("_s")))
-            .groupBy("product_id")
-            .agg(F.min(F.struct("_key", "_q", "_s")).alias("n"))
-            .select(
-                "product_id",
-                F.col("n._key").alias("_last"),
-                (F.col("n._s") - F.col("n._q")).alias("_s"),
-            )
-            .checkpoint()
+
+    def replay(acc: F.Column, c: F.Column) -> F.Column:
+        left = acc["s"] - c["_q"]
+        taken = F.struct(
+            left.alias("s"),
+            F.array_append(acc["ev"], F.struct(c["_key"].alias("k"), left.alias("s"))).alias("ev"),
+        )
+        return F.when(c["_q"] <= acc["s"], taken).otherwise(acc)
+
+    ev_lists = (
+        bounded.groupBy("product_id", "_s1")
+        .agg(F.collect_list(F.struct("_key", "_q")).alias("_c"))
+        .select(
+            "product_id",
+            F.aggregate(
+                F.array_sort("_c"),
+                F.struct(F.col("_s1").alias("s"), F.array().cast(T.ArrayType(event)).alias("ev")),
+                replay,
+                lambda acc: acc["ev"],
+            ).alias("_ev"),
         )
-        if nxt.isEmpty():
-            break
-        events = events.unionByName(nxt)
-        state = nxt.where(F.col("_s") >= 1)
+    )
 
     # 3. Each tail request takes the stock after the latest acceptance before it.
     # A product has fewer acceptances here than its largest quantity.
-    ev_lists = events.groupBy("product_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_last").alias("k"), F.col("_s").alias("s")))).alias("_ev")
-    )
     accepted_keys = first.join(ev_lists, "product_id", "left").select(
         "product_id",
         "_s1",

@@ -378,3 +378,40 @@ def test_approx_top_products_bounds_on_skewed_odd_orders(spark):
     assert not {p for p, u in units.items() if u < 0.005 * total} & set(got)
     assert all(abs(units[p] - v) <= 0.005 * total for p, v in got.items())
     assert "hot" in got and None in got
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_allocate_stock_random_requests_equal_sequential_replay(spark, seed):
+    # Made-up requests: small stocks and quantities up to 9, so most products
+    # sell out early and later smaller requests must still fit; null,
+    # negative and zero quantities, null times and an unknown product mixed in.
+    import random
+    from datetime import datetime, timedelta
+
+    rnd = random.Random(seed)
+    stocks = {f"p{i}": rnd.randint(0, 25) for i in range(6)}
+    products = spark.createDataFrame(
+        [(p, "n", "c", 1.0, s, True, [], "x") for p, s in stocks.items()], schemas.PRODUCTS
+    )
+    reqs = []
+    for i in range(600):
+        qty = rnd.choice([None, -1, 0] + list(range(1, 10)) * 3)
+        ts = None if rnd.random() < 0.05 else datetime(2024, 1, 1) + timedelta(minutes=rnd.randint(0, 500))
+        product = rnd.choice(list(stocks) + ["unknown"])
+        reqs.append((f"t{i:04d}", ts, 1 + i % 3, product, qty))
+    df = spark.createDataFrame(
+        reqs, "transaction_id string, ts timestamp_ntz, line int, product_id string, quantity long"
+    ).repartition(9)
+    got = {(r.transaction_id, r.line): (r.accepted, r.stock_after) for r in stock.allocate_stock(df, products).collect()}
+
+    left, expected = dict(stocks), {}
+    order = sorted(reqs, key=lambda r: (r[3], r[1] is None, r[1] or datetime(1970, 1, 1), r[0], r[2]))
+    for tid, _ts, line, p, qty in order:
+        if p not in left:
+            expected[(tid, line)] = (False, None)
+        elif qty is not None and qty >= 0 and left[p] >= qty:
+            left[p] -= qty
+            expected[(tid, line)] = (True, left[p])
+        else:
+            expected[(tid, line)] = (False, left[p])
+    assert got == expected
