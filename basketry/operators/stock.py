@@ -53,24 +53,26 @@ ORDER = ["_o_invalid_ts", "_o_ts", "transaction_id", "line"]
 def order_requests(transactions: DataFrame) -> DataFrame:
     """Lines of each distinct order id with the order's parsed time.
 
-    Rows sharing an order id share their lines, so each line counts once.
+    Rows sharing an order id share their lines, so each line counts once;
+    should repeated rows disagree on the time, the earliest valid one is
+    used, so the result never depends on which copy is read first.  The
+    lines are grouped with a hash aggregate that collapses repeated rows in
+    each map task before the shuffle.
     """
-    return (
-        transactions.select("transaction_id", "timestamp", "items")
-        .dropDuplicates(["transaction_id"])
-        .select(
-            "transaction_id",
-            parse_iso("timestamp").alias("ts"),
-            F.posexplode("items").alias("pos", "item"),
-        )
-        .select(
-            "transaction_id",
-            "ts",
-            (F.col("pos") + 1).cast("int").alias("line"),
-            F.col("item.product_id").alias("product_id"),
-            F.col("item.quantity").alias("quantity"),
-        )
+    lines = transactions.select(
+        "transaction_id",
+        parse_iso("timestamp").alias("ts"),
+        F.posexplode("items").alias("pos", "item"),
+    ).select(
+        "transaction_id",
+        "ts",
+        (F.col("pos") + 1).cast("int").alias("line"),
+        F.col("item.product_id").alias("product_id"),
+        F.col("item.quantity").alias("quantity"),
     )
+    return lines.groupBy("transaction_id", "line", "product_id", "quantity").agg(
+        F.min("ts").alias("ts")
+    ).select("transaction_id", "ts", "line", "product_id", "quantity")
 
 
 def _key() -> F.Column:

@@ -415,3 +415,27 @@ def test_allocate_stock_random_requests_equal_sequential_replay(spark, seed):
         else:
             expected[(tid, line)] = (False, left[p])
     assert got == expected
+
+
+def test_order_requests_count_each_line_once_at_the_earliest_valid_time(spark):
+    # Made-up re-sent order: the same lines under three statuses and times,
+    # one of them unparsable; plus an order whose only time is unparsable.
+    def item(p, qty):
+        return {"product_id": p, "quantity": qty, "unit_price": 1.0, "subtotal": 1.0}
+
+    items = [item("a", 2), item("b", 1)]
+    rows = [
+        ("t1", None, "u", "2024-01-03T00:00:00", items, 3.0, 0.0, 3.0, "card", "shipped"),
+        ("t1", None, "u", "bad", items, 3.0, 0.0, 3.0, "card", "processing"),
+        ("t1", None, "u", "2024-01-02T00:00:00", items, 3.0, 0.0, 3.0, "card", "completed"),
+        ("t2", None, "u", "bad", [item("a", 1)], 1.0, 0.0, 1.0, "card", "completed"),
+    ]
+    tx = spark.createDataFrame(rows, schemas.TRANSACTIONS)
+    got = sorted(tuple(r) for r in stock.order_requests(tx).collect())
+    from datetime import datetime
+
+    assert got == [
+        ("t1", datetime(2024, 1, 2), 1, "a", 2),
+        ("t1", datetime(2024, 1, 2), 2, "b", 1),
+        ("t2", None, 1, "a", 1),
+    ]
