@@ -3,9 +3,13 @@
 Page views and carts are arrays and maps inside each session row.  All
 per-session logic (ordering views, next-view times, flags, cart sums) runs
 on those nested values with JVM higher-order functions, so it needs no
-shuffle and no window over sessions.  The only shuffle before the final
-aggregate collapses repeated deliveries of a session, and it carries only
-the columns the query reads.
+shuffle and no window over sessions.  Repeated deliveries of a session are
+identical, so everything derived from them is identical too.  Queries that
+reduce a session to a few values (flags, counts, a detail-view list) derive
+them first and collapse copies afterwards, so the de-duplicating shuffle
+carries those narrow columns.  Queries that emit a row per view (dwell, page
+flow) collapse the session's view list first: exploding before the shuffle
+would hash every view, while its rows are hardly narrower than the list.
 """
 
 from __future__ import annotations
@@ -63,10 +67,11 @@ def sessions_with_geo(sessions: DataFrame, users: DataFrame) -> DataFrame:
         F.col("geo_data.state").alias("state"),
         F.col("geo_data.country").alias("country"),
     )
+    addresses = distinct_copies(
+        sessions.select("session_id", "user_id", F.col("geo_data.ip_address").alias("ip_address"))
+    )
     return (
-        distinct_sessions(sessions, "user_id", "geo_data")
-        .select("session_id", "user_id", F.col("geo_data.ip_address").alias("ip_address"))
-        .join(geo, "user_id", "left")
+        addresses.join(geo, "user_id", "left")
         .select("session_id", "user_id", "city", "state", "country", "ip_address")
     )
 
@@ -156,9 +161,6 @@ FROM c
 
 def session_consistency(sessions: DataFrame) -> DataFrame:
     """Per session: do viewed products, total duration and end time agree with the views?"""
-    base = distinct_sessions(
-        sessions, "start_time", "end_time", "duration_seconds", "viewed_products", "page_views"
-    )
     detail_products = F.transform(
         F.filter(
             "page_views",
@@ -170,12 +172,14 @@ def session_consistency(sessions: DataFrame) -> DataFrame:
     total_dwell = F.aggregate(
         "page_views", F.lit(0).cast("long"), lambda acc, v: acc + v["view_duration"]
     )
-    return base.select(
-        "session_id",
-        F.array_size("page_views").cast("int").alias("view_count"),
-        (viewed == F.array_sort(F.array_distinct(detail_products))).alias("viewed_ok"),
-        (total_dwell == F.col("duration_seconds")).alias("duration_ok"),
-        (F.col("end_time") == iso_text(session_end())).alias("end_ok"),
+    return distinct_copies(
+        sessions.select(
+            "session_id",
+            F.array_size("page_views").cast("int").alias("view_count"),
+            (viewed == F.array_sort(F.array_distinct(detail_products))).alias("viewed_ok"),
+            (total_dwell == F.col("duration_seconds")).alias("duration_ok"),
+            (F.col("end_time") == iso_text(session_end())).alias("end_ok"),
+        )
     )
 
 
@@ -334,10 +338,13 @@ def normalized_referrer(col: str = "referrer") -> Column:
 
 def conversion_by_channel(sessions: DataFrame) -> DataFrame:
     """Conversion rate per traffic source and device type."""
-    base = distinct_sessions(sessions, "referrer", "device_profile", "conversion_status").select(
-        normalized_referrer().alias("referrer"),
-        F.col("device_profile.type").alias("device_type"),
-        (F.col("conversion_status") == "converted").alias("converted"),
+    base = distinct_copies(
+        sessions.select(
+            "session_id",
+            normalized_referrer().alias("referrer"),
+            F.col("device_profile.type").alias("device_type"),
+            (F.col("conversion_status") == "converted").alias("converted"),
+        )
     )
     return (
         base.groupBy("referrer", "device_type")
@@ -361,12 +368,15 @@ def checkout_funnel(sessions: DataFrame) -> DataFrame:
     One aggregate computes all six counts; the result is unpivoted to six
     rows.
     """
-    flags = distinct_sessions(sessions, "page_views", "conversion_status").select(
-        *[
-            F.coalesce(_has_page([stage]), F.lit(False)).alias(stage)
-            for stage in FUNNEL_STAGES[1:-1]
-        ],
-        (F.col("conversion_status") == "converted").alias("converted"),
+    flags = distinct_copies(
+        sessions.select(
+            "session_id",
+            *[
+                F.coalesce(_has_page([stage]), F.lit(False)).alias(stage)
+                for stage in FUNNEL_STAGES[1:-1]
+            ],
+            (F.col("conversion_status") == "converted").alias("converted"),
+        )
     )
     counts = flags.agg(
         F.count("*").alias("all"),
@@ -410,11 +420,13 @@ SELECT stage, CAST(n AS BIGINT) AS sessions, n / a AS share FROM (
 
 def product_view_purchase(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """Detail-page views against units sold per product."""
-    views = (
-        distinct_sessions(sessions, "page_views")
-        .select("session_id", F.explode("page_views").alias("v"))
+    detail_views = (
+        sessions.select("session_id", F.posexplode("page_views").alias("pos", "v"))
         .where((F.col("v.page_type") == "product_detail") & F.col("v.product_id").isNotNull())
-        .select("session_id", F.col("v.product_id").alias("product_id"))
+        .select("session_id", "pos", F.col("v.product_id").alias("product_id"))
+    )
+    views = (
+        distinct_copies(detail_views)
         .groupBy("product_id")
         .agg(F.count("*").alias("views"), F.count_distinct("session_id").alias("sessions_viewed"))
     )
@@ -451,8 +463,10 @@ def session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> D
     values from the data; with ``accuracy`` 10,000 the rank error is at most
     0.01% of the group size.
     """
-    base = distinct_sessions(sessions, "device_profile", "duration_seconds").select(
-        F.col("device_profile.type").alias("device_type"), "duration_seconds"
+    base = distinct_copies(
+        sessions.select(
+            "session_id", F.col("device_profile.type").alias("device_type"), "duration_seconds"
+        )
     )
     pct = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], accuracy)
     return base.groupBy("device_type").agg(F.count("*").alias("sessions"), pct.alias("p")).select(
