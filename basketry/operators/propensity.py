@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.timeparse import parse_iso
 from basketry.operators.clickstream import normalized_referrer
-from basketry.operators.normalize import distinct_sessions
+from basketry.operators.normalize import distinct_copies
 
 PAGE_TYPES = [
     "home",
@@ -35,23 +35,20 @@ CATEGORICAL = ["referrer_n", "device_type", "device_os", "device_browser"]
 
 
 def session_features(sessions: DataFrame) -> DataFrame:
-    """One row per distinct session with a valid start time, features and label."""
-    base = distinct_sessions(
-        sessions,
-        "start_time",
-        "duration_seconds",
-        "page_views",
-        "viewed_products",
-        "device_profile",
-        "referrer",
-        "conversion_status",
-    ).withColumn("start_ts", parse_iso("start_time")).where(F.col("start_ts").isNotNull())
+    """One row per distinct session with a valid start time, features and label.
+
+    Features are derived from each raw row first; repeated deliveries of a
+    session give identical feature rows, collapsed afterwards, so the
+    de-duplicating shuffle carries the narrow features, not the view lists.
+    """
+    base = sessions.withColumn("start_ts", parse_iso("start_time")).where(F.col("start_ts").isNotNull())
+
     def views_of(page_type: str):
         matching = F.filter("page_views", lambda v: v["page_type"] == page_type)
         return F.coalesce(F.array_size(matching), F.lit(0)).cast("double").alias(f"n_{page_type}")
 
     counts = [views_of(t) for t in PAGE_TYPES]
-    return base.select(
+    features = base.select(
         "session_id",
         "start_ts",
         (F.col("conversion_status") == "converted").cast("double").alias("label"),
@@ -66,6 +63,7 @@ def session_features(sessions: DataFrame) -> DataFrame:
         F.coalesce(F.col("device_profile.os"), F.lit("none")).alias("device_os"),
         F.coalesce(F.col("device_profile.browser"), F.lit("none")).alias("device_browser"),
     )
+    return distinct_copies(features)
 
 
 def conversion_pipeline() -> Pipeline:
