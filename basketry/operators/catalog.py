@@ -29,18 +29,19 @@ def _sorted_history(col: str = "price_history"):
 
 def current_prices(products: DataFrame) -> DataFrame:
     """Current price (latest date, later list entry on equal dates) and first listing date."""
-    base = distinct_copies(products.select("product_id", "base_price", "price_history"))
-    hist = base.select(
-        "product_id", "base_price", _sorted_history().alias("h")
-    )
+    hist = products.select("product_id", "base_price", _sorted_history().alias("h"))
     last = F.try_element_at("h", F.lit(-1))
     first = F.try_element_at("h", F.lit(1))
-    return hist.select(
-        "product_id",
-        last["price"].alias("current_price"),
-        first["date"].alias("first_date"),
-        F.array_size("h").cast("int").alias("price_count"),
-        (last["price"] == F.col("base_price")).alias("matches_base"),
+    # Repeated product rows give identical results, collapsed after the
+    # history is reduced to four values.
+    return distinct_copies(
+        hist.select(
+            "product_id",
+            last["price"].alias("current_price"),
+            first["date"].alias("first_date"),
+            F.array_size("h").cast("int").alias("price_count"),
+            (last["price"] == F.col("base_price")).alias("matches_base"),
+        )
     )
 
 
