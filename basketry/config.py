@@ -20,6 +20,10 @@ from pyspark.sql import SparkSession
 # shuffle it needs when a de-duplicated dimension arrives already
 # partitioned.  Streaming de-duplication keeps one entry per key seen, so its
 # state lives in RocksDB on local disk rather than on the JVM heap.
+# ``spark.sql.shuffle.partitions`` is left to the cluster: set it to about the
+# largest shuffle's size divided by the advisory partition size (for
+# example 8,000 for a 1 TB shuffle of 128 MB partitions); AQE then
+# coalesces the smaller shuffles, so one high setting serves every job.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
