@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 END_ID = (1).to_bytes(4, "little")
 KNOWN_WORDS = 1_000_000
-LAST_SIMPLE = 0x12F  # up to here letters are their own normal form and have one lower case
+LAST_SIMPLE = 0x12F  # letters up to here are their own normal form
 
 
 class WordTokenizer:
@@ -41,35 +41,37 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         as_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {c: as_characters(chr(c))[0][0] for c in range(ord("a"), LAST_SIMPLE + 1) if chr(c).isalpha()}
+        self.marks = {c: self.general([c])[0] for c in ".,:;!?"}
         self.known: dict[bytes, bytes] = {}
 
+    def general(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    def of_letters(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))]).tobytes()
+
     def learn(self, words: list[bytes]) -> None:
-        """Find the ids of new words, without the general text pipeline where letters are all they hold."""
+        """Find the ids of new words, without the general text pipeline where they are letters and a mark."""
         others = []
         for word in words:
             text = word.decode()
-            if text.isalpha() and ord(max(text)) <= LAST_SIMPLE:
-                found = self.tokenizer.model.tokenize(text.lower().translate(self.letters))
-                self.known[word] = array("I", [t.id for t in found]).tobytes()
-            elif (last := word[-1:]) in b".,:;!?" and (rest := word[:-1]).decode().isalpha():
-                if rest not in self.known:
-                    self.learn([rest])
-                if last not in self.known:
-                    others.append(last)
-                self.known[word] = b""
+            mark = self.marks.get(text[-1], b"")
+            letters = text[:-1] if mark else text
+            if letters.isalpha() and letters.islower() and ord(max(letters)) <= LAST_SIMPLE:
+                self.known[word] = ((mark and self.known.get(word[:-1])) or self.of_letters(letters)) + mark
             else:
                 others.append(word)
-        encoded = self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded, strict=True))
-        for word in words:
-            if not self.known[word]:
-                self.known[word] = self.known.get(word[:-1], b"") + self.known.get(word[-1:], b"")
+        self.known.update(zip(others, self.general([w.decode() for w in others]), strict=True))
+
+    def lower(self, text: str) -> str:
+        """The text in lower case, or as it is where a letter's neighbours, added letters or special tokens matter."""
+        return text if "\u03a3" in text or "\u0130" in text or "<|" in text else text.lower()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, with the end mark behind them."""
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        split = [(text or "").encode().split() for text in texts]
+        split = [self.lower(text or "").encode().split() for text in texts]
         if new := list({w for words in split for w in words} - self.known.keys()):
             self.learn(new)
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), END_ID]), "<u4") for words in split]
