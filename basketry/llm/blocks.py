@@ -35,11 +35,13 @@ def in_blocks(documents: DataFrame, columns: list[str]) -> tuple[DataFrame, int]
 
 
 def key_totals(blocks: DataFrame, n_blocks: int, keys_of: KeysOf, least: int = 2, width: type = np.uint64) -> DataFrame:
-    """Corpus totals for each block's keys: ``block, keys, totals`` in several rows.
+    """Corpus totals for each block's keys: ``block, keys, totals, n_keys, n_counted`` in several rows.
 
     ``keys_of`` gives the different keys of a block as unsigned 64-bit hashes,
     with their counts.  Only totals of at least ``least`` are answered.
-    ``keys`` holds 64-bit and ``totals`` 32-bit integers.  With ``width``
+    ``keys`` and ``totals`` hold 64-bit integers.  ``n_keys`` and ``n_counted``
+    add up to the different keys with such totals and to the totals themselves,
+    each key taken once.  With ``width``
     ``np.uint32`` keys are told apart by 32 bits within their slice, which
     halves what is sent and lets a few in a million share a total.
     """
@@ -57,34 +59,43 @@ def key_totals(blocks: DataFrame, n_blocks: int, keys_of: KeysOf, least: int = 2
                 "piece": pa.array(filled, pa.int64()),
                 "block": pa.array([block] * len(filled), pa.int64()),
                 "keys": pa.array(part((keys // np.uint64(n_blocks)).astype(width)), pa.binary()),
-                "counts": pa.array(part(counts.astype(np.uint32)), pa.binary()),
+                "counts": pa.array(part(counts.astype(np.uint64)), pa.binary()),
             }
         )
 
     def add(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), width)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint64)
         source = np.repeat(np.arange(len(table)), [len(k) // np.dtype(width).itemsize for k in table["keys"].to_pylist()])
         order = np.argsort(keys, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)[: len(keys)])
-        sums = np.minimum(np.add.reduceat(counts[order].astype(np.uint64), first), 2**32 - 1)
-        totals = np.empty(len(keys), np.uint32)
+        sums = np.add.reduceat(counts[order], first)
+        totals = np.empty(len(keys), np.uint64)
         totals[order] = np.repeat(sums, np.diff(np.append(first, len(keys))))
         keep = totals >= least
         keys, totals, ends = keys[keep], totals[keep], np.searchsorted(source[keep], np.arange(len(table) + 1))
         full = keys.astype(np.uint64) * np.uint64(n_blocks) + np.uint64(table["piece"][0].as_py()) if len(keys) else keys
         part = lambda values: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return pa.table({"block": table["block"], "keys": pa.array(part(full), pa.binary()), "totals": pa.array(part(totals), pa.binary())})
+        once = lambda value: pa.array([int(value)] + [0] * (len(table) - 1), pa.int64())
+        return pa.table(
+            {
+                "block": table["block"],
+                "keys": pa.array(part(full), pa.binary()),
+                "totals": pa.array(part(totals), pa.binary()),
+                "n_keys": once((sums >= least).sum()),
+                "n_counted": once(sums[sums >= least].sum()),
+            }
+        )
 
     sent = blocks.groupBy("block").applyInArrow(send, "piece long, block long, keys binary, counts binary")
-    return sent.groupBy("piece").applyInArrow(add, "block long, keys binary, totals binary")
+    return sent.groupBy("piece").applyInArrow(add, "block long, keys binary, totals binary, n_keys long, n_counted long")
 
 
 def answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A block's keys, sorted, and their totals."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.frombuffer(b"".join(table["totals"].to_pylist()), np.uint32)[order]
+    return keys[order], np.frombuffer(b"".join(table["totals"].to_pylist()), np.uint64)[order]
 
 
 def sliced(keys: np.ndarray, n_blocks: int, width: type) -> np.ndarray:
