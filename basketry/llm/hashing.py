@@ -2,7 +2,7 @@
 
 Texts are taken as UTF-8 bytes.  Words are runs of bytes other than the space
 and the bytes 9 to 13, and A to Z count as lower case.  A 64-bit hash stands
-for a word or a run of words.  Texts are handled in chunks of about a megabyte,
+for a word or a run of words.  Texts are handled in chunks of half a megabyte,
 so working memory follows the longest text, not the batch.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 LOWER = np.arange(256) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90))
 _random = np.random.default_rng(1)

@@ -44,7 +44,7 @@ def repeated_words(found: Column) -> Column:
 
 
 def measures(documents: DataFrame) -> DataFrame:
-    """Counts over the whole text of each document, all 0 for a null text."""
+    """Each ``document`` as a struct, with counts over its whole text, all 0 for a null text."""
     text = whole_text(documents["text"])
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE_SPACE, "")) > 0)
     by_words = lambda w: F.struct(
@@ -54,11 +54,11 @@ def measures(documents: DataFrame) -> DataFrame:
         F.size(F.array_distinct(w)).alias("n_distinct_words"),
     )
     return documents.select(
-        "doc_id",
+        F.struct(*[documents[c] for c in documents.columns]).alias("document"),
         let(words(text), by_words).alias("w"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
         let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias("l"),
-    ).select("doc_id", "w.*", "n_symbols", "l.*")
+    ).select("document", "w.*", "n_symbols", "l.*")
 
 
 def votes() -> dict[str, Column]:
@@ -123,7 +123,7 @@ def posterior(cast: tuple[int, ...], good: float, weights: list[dict[int, float]
 def quality_verdicts(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Measures, probability and verdict for every document.
 
-    Columns: ``doc_id``, the measures, ``base_failed``, ``p_good`` and
+    Columns: ``document`` (its columns as a struct), the measures, ``base_failed``, ``p_good`` and
     ``kept``.  A text of under ten words, or with more than a fifth of its
     words in repeated passages, fails outright, so null and empty texts are
     not kept; of the others, those with ``p_good`` of at least ``threshold``

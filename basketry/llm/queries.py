@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import classifier, packing, pieces, quality, sharding, tiling
+from basketry.llm import classifier, near_duplicates, packing, pieces, quality, repeats, scoring, sharding, tiling
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -24,7 +24,7 @@ def voted_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures, probability and verdict of every document."""
     count = lambda name: F.col(name).cast("long").alias(name)
     return quality.quality_verdicts(table(spark, sf_dir, "documents")).select(
-        "doc_id",
+        "document.doc_id",
         *map(count, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]),
         "base_failed",
         "kept",
@@ -58,3 +58,20 @@ def leaked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return pieces.piece_counts(table(spark, sf_dir, "documents"), pieces.byte_vocabulary())
+
+
+def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classes of documents that share 85% of their four-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), size=4, percent=85)
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without repeated passages, as counts and a digest."""
+    return repeats.without_repeats(table(spark, sf_dir, "documents")).select(
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model of four in five of them."""
+    return scoring.text_scores(table(spark, sf_dir, "documents"))
