@@ -4,11 +4,13 @@ The model's states are the empty context and every word of the training texts.
 A word state has an arc for each word that followed it at least twice.  For
 any other word its failure arc leads to the empty state, which knows all
 words; the weight of that arc is how often words of such a count were followed
-by something new.  A traversal reads a text from left to right, carries the
+by something rare.  A traversal reads a text from left to right, carries the
 state along and adds up the logarithms of the weights it meets.
 
 The model grows with the corpus and is never held in one place: each block of
-documents gets the counts of just its own words and word pairs.
+documents gets the counts of just its own words and word pairs.  The few
+weights that all documents share enter at the end, as they only add to a sum
+of logarithms, so the texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root
-from basketry.llm.blocks import answers, in_blocks, key_totals, looked_up
+from basketry.llm.blocks import answers, in_blocks, key_totals, looked_up, sliced
 from basketry.llm.hashing import mixed, text_chunks, word_hashes
 from basketry.llm.text import fold_of
 
@@ -50,33 +52,31 @@ def counted(keys: list[np.ndarray], trained: list[np.ndarray]) -> tuple[np.ndarr
     return different, np.bincount(which, np.concatenate([*trained, np.empty(0)]), minlength=len(different)).astype(np.uint64)
 
 
+PAIR_BITS = np.uint32
+
+
 class Automaton:
     """The part of the model that one block of documents needs."""
 
-    def __init__(self, words: pa.Table, pairs: pa.Table, n_tokens: int, n_different: int, backoff: dict[int, float] | None = None) -> None:
-        self.words, self.pairs = answers(words), answers(pairs)
-        self.n_tokens, self.n_different = n_tokens, n_different
-        self.backoff = np.array([(backoff or {}).get(i, 1.0) for i in range(65)])
+    def __init__(self, words: pa.Table, pairs: pa.Table, n_blocks: int) -> None:
+        self.words, self.pairs, self.n_blocks = answers(words), answers(pairs), n_blocks
+        self.n_texts = looked_up(np.array([END]), *self.words)[0]
 
-    def arcs(self, current: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts of the token, of the state before it, and of the arc between them."""
+    def traverse(self, current: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token its count, that of the state before it, and that of the arc between them or 0."""
         count = looked_up(current, *self.words)
-        state = np.concatenate([[0], count[:-1]]).astype(np.uint64)
-        state[previous == START] = looked_up(np.array([END]), *self.words)[0]  # texts begin as often as they end
-        return count.astype(float), state.astype(float), looked_up(pair(previous, current), *self.pairs).astype(float)
+        state = np.concatenate([count[:0], [0], count[:-1]]).astype(np.uint64)
+        state[previous == START] = self.n_texts  # texts begin as often as they end
+        arc = looked_up(sliced(pair(previous, current), self.n_blocks, PAIR_BITS), *self.pairs)
+        return count, state, np.where(state > 0, arc, 0)
 
-    def traverse(self, current: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token whether it is known, and its log10 weight without and with the states."""
-        count, state, arc = self.arcs(current, previous)
-        alone = (count + 0.5) / (self.n_tokens + 0.5 * (self.n_different + 1))
-        fail = self.backoff[context_class(state)]
-        follows = np.where(state > 0, (1 - fail) * arc / np.maximum(state, 1) + fail * alone, alone)
-        return count > 0, np.log10(alone), np.log10(follows)
+
+CLASSES = 65
 
 
 def context_class(count: np.ndarray) -> np.ndarray:
-    """Contexts share a backoff weight with those of about the same count."""
-    return np.ceil(np.log2(np.maximum(count, 1) + 1)).astype(np.int64)
+    """Contexts share a failure weight with those of about the same count; 0 is no state."""
+    return np.where(count > 0, 1 + np.floor(np.log2(np.maximum(count, 1))), 0).astype(np.int64)
 
 
 def text_scores(documents: DataFrame) -> DataFrame:
@@ -103,43 +103,57 @@ def text_scores(documents: DataFrame) -> DataFrame:
         return counted(keys, trained)
 
     words = key_totals(blocks, n_blocks, lambda t: keys_of(t, False), least=1).withColumn("is_pair", F.lit(False))
-    pairs = key_totals(blocks, n_blocks, lambda t: keys_of(t, True), least=2).withColumn("is_pair", F.lit(True))
-    model = words.unionByName(pairs).checkpoint()
-    n_different, n_tokens = model.filter("not is_pair").agg(F.sum("n_keys"), F.sum("n_counted")).first()
-    n_different, n_tokens = n_different or 0, n_tokens or 0
-    part = lambda table: (table.filter(pa.compute.invert(table["is_pair"])), table.filter(table["is_pair"]))
-    by_block = blocks.groupBy("block").cogroup(model.groupBy("block"))
-
-    def news(table: pa.Table, counts: pa.Table) -> pa.Table:
-        """How often contexts of each class were followed in training by a pair seen only once."""
-        automaton, seen, new = Automaton(*part(counts), n_tokens, n_different), np.zeros(65), np.zeros(65)
-        learn = ~table["held_out"].to_numpy()
-        for first, data, offsets in text_chunks(table["text"].combine_chunks()):
-            current, previous, before = tokens(data, offsets)
-            _, state, arc = automaton.arcs(current, previous)
-            trained = np.repeat(learn[first : first + len(before) - 1], np.diff(before))
-            kind = context_class(state)
-            seen += np.bincount(kind[trained], minlength=65)
-            new += np.bincount(kind[trained & (arc == 0)], minlength=65)
-        return pa.table({"kind": np.arange(65), "seen": seen, "new": new})
-
-    # One row for each of the 65 classes.
-    classes = by_block.applyInArrow(news, "kind long, seen double, new double").groupBy("kind").agg(F.sum("seen"), F.sum("new")).collect()
-    backoff = {kind: (new + 1) / (seen + 2) for kind, seen, new in classes}
+    pairs = key_totals(blocks, n_blocks, lambda t: keys_of(t, True), least=2, width=PAIR_BITS).withColumn("is_pair", F.lit(True))
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        automaton = Automaton(*part(counts), n_tokens, n_different, backoff)
-        n_all, n_known, base, full = [], [], [], []
-        for _, data, offsets in text_chunks(table["text"].combine_chunks()):
+        """Sums of logarithms for each text; the first row also has the block's part of what all share."""
+        is_pair = counts["is_pair"]
+        automaton = Automaton(counts.filter(pa.compute.invert(is_pair)), counts.filter(is_pair), n_blocks)
+        learn = ~table["held_out"].to_numpy()
+        followed, missed = np.zeros((2, CLASSES))
+        sums: list[tuple] = []
+        fails: list[list[int]] = []
+        for first, data, offsets in text_chunks(table["text"].combine_chunks()):
             current, previous, before = tokens(data, offsets)
-            known, alone, follows = automaton.traverse(current, previous)
-            n_all.append(np.diff(before))
-            for out, values in ((n_known, known.astype(np.int64)), (base, alone), (full, follows)):
-                out.append(np.add.reduceat(values, before[:-1]))
-        columns = [np.concatenate([*x, np.empty(0, t)]) for x, t in ((n_all, int), (n_known, int), (base, float), (full, float))]
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-        return pa.table([table["doc_id"], table["held_out"], *map(pa.array, columns)], names)
-
-    return by_block.applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    ).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+            count, state, arc = automaton.traverse(current, previous)
+            kind, fail = context_class(state), arc == 0
+            n_texts, doc = len(before) - 1, np.repeat(np.arange(len(before) - 1), np.diff(before))
+            trained = learn[first : first + n_texts][doc]
+            followed += np.bincount(kind[trained], minlength=CLASSES)
+            missed += np.bincount(kind[trained & fail], minlength=CLASSES)
+            alone = np.log10(count + 0.5)
+            by_arc = np.where(fail, alone, np.log10(np.clip(arc, 1, np.maximum(state, 1)) / np.maximum(state, 1)))
+            by_text = [np.add.reduceat(x, before[:-1]) for x in ((count > 0).astype(np.int64), fail.astype(np.int64), alone, by_arc)]
+            sums += zip(np.diff(before).tolist(), *[x.tolist() for x in by_text], strict=True)
+            by_class = np.bincount(doc[fail] * CLASSES + kind[fail], minlength=n_texts * CLASSES).reshape(n_texts, CLASSES)
+            fails += [row[: row.nonzero()[0].max(initial=-1) + 1].tolist() for row in by_class]
+        n_keys = pa.compute.sum(counts.filter(pa.compute.invert(is_pair))["n_keys"]).as_py() or 0
+        shared = [[float(n_keys), *followed.tolist(), *missed.tolist()]] + [None] * (len(table) - 1)
+        columns = [pa.array(c) for c in zip(*sums, strict=True)]
+        return pa.table(
+            [table["doc_id"], table["held_out"], *columns, pa.array(fails, pa.list_(pa.int64())), pa.array(shared, pa.list_(pa.float64()))],
+            ["doc_id", "held_out", "n_tokens", "n_known", "n_fails", "alone", "by_arc", "fails", "shared"],
+        )
+
+    by_block = blocks.groupBy("block").cogroup(words.unionByName(pairs).groupBy("block"))
+    scored = by_block.applyInArrow(
+        score,
+        "doc_id long, held_out boolean, n_tokens long, n_known long, n_fails long, alone double, by_arc double,"
+        " fails array<long>, shared array<double>",
+    ).checkpoint()
+    sums = [F.sum(F.get("shared", F.lit(i))) for i in range(1 + 2 * CLASSES)]
+    n_tokens, n_different, *shared = (x or 0 for x in scored.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), *sums).first())
+    all_weight = float(np.log10(n_tokens + 0.5 * (n_different + 1)))
+    weights = [0.0] + [float(np.log10((new + 1) / (seen + 2))) for seen, new in zip(shared[1:CLASSES], shared[CLASSES + 1 :], strict=True)]
+    failing = F.aggregate(
+        F.transform("fails", lambda n, kind: n * F.get(F.array(*map(F.lit, weights)), kind)), F.lit(0.0), lambda a, b: a + b
+    )
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(n_tokens).cast("long").alias("train_tokens"),
+        (F.col("alone") - all_weight * F.col("n_tokens")).alias("base_score"),
+        (F.col("by_arc") - all_weight * F.col("n_fails") + failing).alias("score"),
+    )
