@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """A double amount as an exact decimal."""
-    return _col(c).try_cast(EXACT)
+    """A double amount as an exact decimal; one that does not fit is an error, never lost from a sum."""
+    return _col(c).cast(EXACT)
 
 
 def sum_exact(c: Column | str) -> Column:

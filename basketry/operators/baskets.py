@@ -13,6 +13,7 @@ after counting.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -198,7 +199,7 @@ def frequent_itemsets(transactions: DataFrame, min_share: float = 0.002) -> Data
             F.lit(0).alias("size"),
             F.lit(0).cast("long").alias("support"),
         ).limit(0)
-    m = max(1, math.ceil(min_share * n))
+    m = max(1, math.ceil(Decimal(str(min_share)) * n))
     model = FPGrowth(itemsCol="products", minSupport=(m - 0.5) / n, minConfidence=1.0).fit(b)
     return model.freqItemsets.where(F.col("freq") >= m).select(
         F.array_sort("items").alias("itemset"),

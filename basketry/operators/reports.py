@@ -392,8 +392,8 @@ SELECT revenue_month,
        END AS average_transaction_value
 FROM (
   SELECT transaction_id,
-         TRY_CAST(total AS DECIMAL(28,8)) AS amount,
-         date_format(CASE WHEN timestamp RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$'
+         CAST(total AS DECIMAL(28,8)) AS amount,
+         date_format(CASE WHEN timestamp RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\\\z'
                           THEN TRY_CAST(timestamp AS TIMESTAMP_NTZ) END, 'yyyy-MM') AS revenue_month
   FROM {transactions}
 )

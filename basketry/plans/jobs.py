@@ -12,8 +12,8 @@ Each job returns a DataFrame read back from what it wrote.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,11 +132,10 @@ def collection_import_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def dataset_check_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row count and schema text of every raw dataset."""
-    t = ShopTables(spark, root)
+    """Row count and schema text of every raw dataset, as its files have it."""
     parts = []
     for dataset, (table, _) in DATASETS.items():
-        df = t.table(table)
+        df = spark.read.parquet(f"{root}/{table}.parquet")
         parts.append(
             df.agg(F.count("*").alias("row_count")).select(
                 F.lit(dataset).alias("dataset"),
@@ -234,7 +233,7 @@ def session_store_put_job(
     else:
         cells = spark.read.parquet(store)
     merged = session_store.apply_puts(cells, t.session_puts)
-    snapshot = fresh_path(spark, "session_store_snapshot") if out is None else f"{base}/snapshot"
+    snapshot = fresh_path(spark, "session_store_snapshot") if out is None else f"{base}/snapshot-{uuid.uuid4().hex[:12]}"
     write_store_cells(merged, snapshot)
     return spark.read.parquet(snapshot).select("row_key", "family", "qualifier", "value")
 
@@ -250,8 +249,14 @@ def session_store_row_count(spark: SparkSession, root: str) -> DataFrame:
     return session_store.row_count(keys)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has been committed."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def stored_table(
-    spark: SparkSession, path: str, build, sources: tuple[DataFrame, ...] = (), rebuild: bool = False
+    spark: SparkSession, path: str, build, sources: tuple[str, ...] = (), rebuild: bool = False
 ) -> DataFrame:
     """Read the table stored from ``sources`` under ``path``, building it first if missing.
 
@@ -262,12 +267,9 @@ def stored_table(
     a changed input gets a new table rather than stale rows.  Pass
     ``rebuild=True`` to rewrite it anyway.
     """
-    folder = f"{path}/{source_signature(*sources)}" if sources else path
-    if not rebuild:
-        try:
-            return spark.read.parquet(folder)
-        except AnalysisException:
-            pass
+    folder = f"{path}/{source_signature(spark, *sources)}" if sources else path
+    if not rebuild and is_complete(spark, folder):
+        return spark.read.parquet(folder)
     build(folder)
     return spark.read.parquet(folder)
 
@@ -277,7 +279,7 @@ def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False)
         spark,
         job_dir(spark, "session_store", root),
         lambda path: _write_session_store(spark, root, path),
-        (ShopTables(spark, root).sessions,),
+        (f"{root}/shop_sessions.parquet",),
         rebuild,
     )
 
@@ -322,7 +324,7 @@ def user_transactions_lookup(spark: SparkSession, root: str, user: str = "user_0
         lambda path: write_clustered(
             ShopTables(spark, root).transactions, path, ["user_id"], ["transaction_id"]
         ),
-        (ShopTables(spark, root).transactions,),
+        (f"{root}/shop_transactions.parquet",),
     )
     return (
         stored.where(F.col("user_id") == user)
@@ -338,7 +340,7 @@ def category_products_lookup(spark: SparkSession, root: str, category: str = "ca
         lambda path: write_clustered(
             distinct_copies(ShopTables(spark, root).products), path, ["category_id"], ["product_id"]
         ),
-        (ShopTables(spark, root).products,),
+        (f"{root}/shop_products.parquet",),
     )
     return (
         stored.where(F.col("category_id") == category)
@@ -360,7 +362,7 @@ def user_sessions_lookup(spark: SparkSession, root: str, user: str = "user_00000
         lambda path: write_clustered(
             distinct_copies(ShopTables(spark, root).sessions), path, ["user_id"], ["session_id"]
         ),
-        (ShopTables(spark, root).sessions,),
+        (f"{root}/shop_sessions.parquet",),
     )
     return (
         stored.where(F.col("user_id") == user)

@@ -26,20 +26,18 @@ from basketry.schemas import TABLE_SCHEMAS
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1, fmt: str = "parquet"
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Stream the files of one table found in ``folder``, oldest first.
+    """Stream one table found in ``folder``, oldest files first.
 
-    The folder may hold other tables; only files named ``<table>*`` are read.
+    The table is whatever lies at ``<table>*``: single files or folders of
+    part files.  A batch takes all files that have arrived, unless
+    ``files_per_batch`` limits it.
     """
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[table])
-        .format(fmt)
-        .option("pathGlobFilter", f"{table}*")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .load(folder)
-    )
+    stream = spark.readStream.schema(TABLE_SCHEMAS[table]).format(fmt).option("latestFirst", "false")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.load(f"{folder}/{table}*")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
