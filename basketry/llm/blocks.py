@@ -35,11 +35,11 @@ def in_blocks(documents: DataFrame, columns: list[str]) -> tuple[DataFrame, int]
 
 
 def key_totals(blocks: DataFrame, n_blocks: int, keys_of: KeysOf, least: int = 2, width: type = np.uint64) -> DataFrame:
-    """Corpus totals for each block's keys: ``block, keys, totals, n_keys, n_counted`` in several rows.
+    """Corpus totals for each block's keys: ``block, piece, keys, totals, n_keys, n_counted``.
 
     ``keys_of`` gives the different keys of a block as unsigned 64-bit hashes,
     with their counts.  Only totals of at least ``least`` are answered.
-    ``keys`` and ``totals`` hold 64-bit integers.  ``n_keys`` and ``n_counted``
+    :func:`answers` reads them.  ``n_keys`` and ``n_counted``
     add up to the different keys with such totals and to the totals themselves,
     each key taken once.  With ``width``
     ``np.uint32`` keys are told apart by 32 bits within their slice, which
@@ -74,13 +74,13 @@ def key_totals(blocks: DataFrame, n_blocks: int, keys_of: KeysOf, least: int = 2
         totals[order] = np.repeat(sums, np.diff(np.append(first, len(keys))))
         keep = totals >= least
         keys, totals, ends = keys[keep], totals[keep], np.searchsorted(source[keep], np.arange(len(table) + 1))
-        full = keys.astype(np.uint64) * np.uint64(n_blocks) + np.uint64(table["piece"][0].as_py()) if len(keys) else keys
         part = lambda values: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
         once = lambda value: pa.array([int(value)] + [0] * (len(table) - 1), pa.int64())
         return pa.table(
             {
                 "block": table["block"],
-                "keys": pa.array(part(full), pa.binary()),
+                "piece": table["piece"],
+                "keys": pa.array(part(keys), pa.binary()),
                 "totals": pa.array(part(totals), pa.binary()),
                 "n_keys": once((sums >= least).sum()),
                 "n_counted": once(sums[sums >= least].sum()),
@@ -88,12 +88,14 @@ def key_totals(blocks: DataFrame, n_blocks: int, keys_of: KeysOf, least: int = 2
         )
 
     sent = blocks.groupBy("block").applyInArrow(send, "piece long, block long, keys binary, counts binary")
-    return sent.groupBy("piece").applyInArrow(add, "block long, keys binary, totals binary, n_keys long, n_counted long")
+    return sent.groupBy("piece").applyInArrow(add, "block long, piece long, keys binary, totals binary, n_keys long, n_counted long")
 
 
-def answers(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def answers(table: pa.Table, n_blocks: int, width: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """A block's keys, sorted, and their totals."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+    parts = table["keys"].to_pylist()
+    piece = np.repeat(table["piece"].to_numpy(), [len(p) // np.dtype(width).itemsize for p in parts]).astype(np.uint64)
+    keys = np.frombuffer(b"".join(parts), width).astype(np.uint64) * np.uint64(n_blocks) + piece
     order = np.argsort(keys)
     return keys[order], np.frombuffer(b"".join(table["totals"].to_pylist()), np.uint64)[order]
 

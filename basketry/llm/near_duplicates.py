@@ -114,7 +114,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         """Each document's size, set fingerprint, shared shingles and rare pivots."""
         keys, before = shingle_sets(table["text"].combine_chunks(), size)
         counts = np.diff(before)
-        total = looked_up(sliced(keys, n_blocks, KEY_BITS), *answers(totals))
+        total = looked_up(sliced(keys, n_blocks, KEY_BITS), *answers(totals, n_blocks, KEY_BITS))
         doc = np.repeat(np.arange(len(counts)), counts)
         # A partner misses at most this share of a document's shingles, so one
         # of that many and one more, rarest first, is common to both.

@@ -160,7 +160,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     def send(table: pa.Table, totals: pa.Table) -> pa.Table:
         """Contexts to compare, dealt out by anchor, and the windows already known to repeat."""
-        known, keys = answers(totals), table["key"].to_numpy()
+        known, keys = answers(totals, n_blocks), table["key"].to_numpy()
         spans, strings, uses, sent_before = [], [], [], np.empty(0, np.uint64)
         for first_row, data, offsets in text_chunks(table["text"].combine_chunks(), CHUNK_BYTES):
             first, last, anchor, context = contexts(data, offsets)

@@ -53,13 +53,14 @@ def counted(keys: list[np.ndarray], trained: list[np.ndarray]) -> tuple[np.ndarr
 
 
 PAIR_BITS = np.uint32
+DISCOUNT = 0.75  # taken from each arc's count and given to the failure arc
 
 
 class Automaton:
     """The part of the model that one block of documents needs."""
 
     def __init__(self, words: pa.Table, pairs: pa.Table, n_blocks: int) -> None:
-        self.words, self.pairs, self.n_blocks = answers(words), answers(pairs), n_blocks
+        self.words, self.pairs, self.n_blocks = answers(words, n_blocks), answers(pairs, n_blocks, PAIR_BITS), n_blocks
         self.n_texts = looked_up(np.array([END]), *self.words)[0]
 
     def traverse(self, current: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,9 +121,9 @@ def text_scores(documents: DataFrame) -> DataFrame:
             n_texts, doc = len(before) - 1, np.repeat(np.arange(len(before) - 1), np.diff(before))
             trained = learn[first : first + n_texts][doc]
             followed += np.bincount(kind[trained], minlength=CLASSES)
-            missed += np.bincount(kind[trained & fail], minlength=CLASSES)
+            missed += np.bincount(kind[trained], np.where(fail, 1, DISCOUNT / np.maximum(arc, 1))[trained], minlength=CLASSES)
             alone = np.log10(count + 0.5)
-            by_arc = np.where(fail, alone, np.log10(np.clip(arc, 1, np.maximum(state, 1)) / np.maximum(state, 1)))
+            by_arc = np.where(fail, alone, np.log10((np.clip(arc, 1, np.maximum(state, 1)) - DISCOUNT) / np.maximum(state, 1)))
             by_text = [np.add.reduceat(x, before[:-1]) for x in ((count > 0).astype(np.int64), fail.astype(np.int64), alone, by_arc)]
             sums += zip(np.diff(before).tolist(), *[x.tolist() for x in by_text], strict=True)
             by_class = np.bincount(doc[fail] * CLASSES + kind[fail], minlength=n_texts * CLASSES).reshape(n_texts, CLASSES)

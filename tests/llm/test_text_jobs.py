@@ -163,11 +163,15 @@ def test_scores(documents, odd_documents, no_documents, block_bytes):
         r = found[i]
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (held_out[i], len(tokens), sum(t in count for t in tokens), total)
         assert r["base_score"] == pytest.approx(base) and r["score"] <= 0
-    assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
     assert scoring.text_scores(odd_documents).count() == odd_documents.count()
     assert scoring.text_scores(no_documents).count() == 0
 
 
+def test_model_beats_word_frequencies_on_held_out_texts(spark, mid_dir):
+    scored = scoring.text_scores(spark.read.parquet(f"{mid_dir}/documents.parquet")).filter("held_out")
+    assert scored.agg(F.sum("score") > F.sum("base_score")).first()[0]
+
+
 def test_classifier_on_held_out_labels(spark, small_dir, odd_documents, no_documents):
     read = lambda name: spark.read.parquet(f"{os.path.dirname(small_dir)}/sf0.1/{name}.parquet")
     labels = read("labels")
