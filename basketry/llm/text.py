@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -30,16 +29,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z in lower case and all else unchanged."""
-    return F.translate(text, UPPER, UPPER.lower())
-
-
-def count_of(text: Column, characters: str) -> Column:
-    """How many characters of the text are among ``characters``."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
-
-
 def fold_of(doc_id: Column, folds: int = 5) -> Column:
     """A fixed fold, 0 to ``folds - 1``, from the id's text; 0 without an id."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
