@@ -7,47 +7,40 @@ This is not a running sum, and the natural implementation (one task walks
 each product's requests) puts a best-selling product, which may hold a
 third of all lines, into a single task.
 
-The replay here is exact and splits every product over many tasks:
-
-1. Until the first rejection every request is accepted, so that *head* is
-   exactly the requests whose running total stays within the starting
-   stock.  Running totals are computed as a distributed prefix sum: the
-   requests are range-partitioned by (product, order), each partition sums
-   its own segment of a product, and segment offsets come from a small
-   per-segment table.
-2. After the first rejection the remaining stock ``s1`` is below that
-   request's quantity, so below the largest quantity.  Stock only falls from
-   there, so once a request of quantity ``v`` is rejected every later
-   ``v``-request is too: the accepted ``v``-requests are the first ones of
-   that quantity, at most ``s1 / v`` of them.  A skew-safe top-k per
-   (product, quantity) keeps only those few, and each product's survivors,
-   a list bounded by ``s1 (1 + 1/2 + ... )``, are replayed in order with an
-   array ``aggregate`` inside one row.  Dropped requests would have been
-   rejected and change no stock, so the replay is exact.
-3. Every other request's stock is the stock after the latest acceptance
-   before it, looked up in that product's short list of acceptances.
-
-Only aggregates, a per-segment window, a bucketed top-k and joins against
-tables with one row per product or segment run, so no group is ever
-gathered in one task.
+The replay here is exact and splits every product over many tasks.  It runs
+in phases that each leave less than half of a product's stock.  With stock
+``s`` at its start, a request is *small* if it asks for at most ``s / 2``:
+
+* As long as the small requests fit, all of them are accepted.
+* The phase ends with the first large request that still fits, which takes
+  more than half of the stock, or with the first small one that no longer
+  does, when less than half is left.
+
+Running totals of the small requests find that end.  They are distributed
+prefix sums: requests are range-partitioned by (product, order), each
+partition sums its own segment of a product, and segment offsets come from a
+table with one row per segment.  A product has at most as many phases as its
+starting stock has binary digits, whatever is ordered, and requests that can
+no longer fit drop out.  The phases decide every request; one more prefix sum,
+over accepted quantities, gives the stock after each.
+
 Null or negative quantities are invalid requests: rejected, consuming
 nothing.  Requests for unknown products are rejected with a null
-``stock_after``.
+``stock_after``.  A product without a stock figure accepts nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.config import checkpoint_root
 from basketry.functions.timeparse import parse_iso
 from basketry.operators.normalize import product_dim
-from basketry.operators.ranking import top_k_per_group
 
 OUTPUT = ["transaction_id", "line", "product_id", "quantity", "accepted", "stock_after"]
-ORDER = ["_o_invalid_ts", "_o_ts", "transaction_id", "line"]
 
 
 def order_requests(transactions: DataFrame) -> DataFrame:
@@ -75,8 +68,57 @@ def order_requests(transactions: DataFrame) -> DataFrame:
     ).select("transaction_id", "ts", "line", "product_id", "quantity")
 
 
-def _key() -> F.Column:
-    return F.struct(*[F.col(c) for c in ORDER])
+SEGMENT = ["_pid", "product_id"]
+
+
+def running_total(rows: DataFrame, amount: Column) -> DataFrame:
+    """``rows`` with ``_total``: the sum of ``amount`` over a product's requests up to each one."""
+    within = Window.partitionBy(*SEGMENT).orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("product_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        rows.groupBy(*SEGMENT)
+        .agg(F.sum(amount).alias("_sum"))
+        .select(*SEGMENT, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    return (
+        rows.withColumn("_local", F.sum(amount).over(within))
+        .join(offsets, SEGMENT)
+        .withColumn("_total", F.col("_offset") + F.col("_local"))
+        .drop("_offset", "_local")
+    )
+
+
+def small(quantity: Column, stock: Column) -> Column:
+    """Whether a request asks for at most half of the stock."""
+    return quantity <= F.shiftright(stock, 1)
+
+
+def phase_ends(rows: DataFrame, stock: DataFrame) -> DataFrame:
+    """``product_id, _key, _taken, _left`` of the request that ends each phase, and its successor's stock."""
+    current = stock.where("_start > 0").select("product_id", F.lit(None).cast(rows.schema["_key"].dataType).alias("_end"), F.col("_start").alias("_left"))
+    ends = []
+    while True:
+        possible = (
+            rows.where("_q > 0")
+            .join(current, "product_id")
+            .where((F.col("_q") <= F.col("_left")) & (F.col("_end").isNull() | (F.col("_key") > F.col("_end"))))
+        )
+        is_small = small(F.col("_q"), F.col("_left"))
+        totals = running_total(possible, F.when(is_small, F.col("_q")).otherwise(0))
+        after = F.col("_left") - F.col("_total") - F.when(is_small, 0).otherwise(F.col("_q"))
+        ending = totals.where((is_small & (after < 0)) | (~is_small & (after >= 0)))
+        # A small request that does not fit gives back what the running total took for it.
+        found = (
+            ending.select("product_id", "_key", F.struct((~is_small).alias("taken"), F.when(is_small, after + F.col("_q")).otherwise(after).alias("left")).alias("_e"))
+            .groupBy("product_id")
+            .agg(F.min(F.struct("_key", "_e")).alias("_f"))
+            .select("product_id", "_f._key", F.col("_f._e.taken").alias("_taken"), F.col("_f._e.left").alias("_left"))
+            .checkpoint()
+        )
+        ends.append(found)
+        if found.where("_left > 0").isEmpty():
+            return reduce(DataFrame.unionByName, ends)
+        current = found.where("_left > 0").select("product_id", F.col("_key").alias("_end"), "_left")
 
 
 def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -85,17 +127,21 @@ def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
     ``requests`` has ``transaction_id, ts, line, product_id, quantity``;
     they run per product by ``ts`` (null last), then order id, then line.
     """
-    spark = requests.sparkSession
-    checkpoint_root(spark)
-    stock = product_dim(products, "current_stock").withColumnRenamed("current_stock", "_start")
+    checkpoint_root(requests.sparkSession)
+    stock = product_dim(products, "current_stock").select("product_id", F.col("current_stock").cast("long").alias("_start"))
     req = requests.select(
         "transaction_id",
         "line",
         "product_id",
         "quantity",
-        F.col("ts").isNull().alias("_o_invalid_ts"),
-        F.coalesce(F.col("ts"), F.lit("1970-01-01").cast("timestamp_ntz")).alias("_o_ts"),
-        (F.col("quantity").isNotNull() & (F.col("quantity") >= 0)).alias("_valid"),
+        F.struct(
+            F.col("ts").isNull().alias("invalid_ts"),
+            F.coalesce(F.col("ts"), F.lit("1970-01-01").cast("timestamp_ntz")).alias("ts"),
+            "transaction_id",
+            "line",
+        ).alias("_key"),
+        # An invalid request asks for less than nothing and never fits.
+        F.when(F.col("quantity") >= 0, F.col("quantity")).otherwise(-1).cast("long").alias("_q"),
     )
     unknown = req.join(stock, "product_id", "left_anti").select(
         "transaction_id",
@@ -105,115 +151,34 @@ def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(False).alias("accepted"),
         F.lit(None).cast("long").alias("stock_after"),
     )
-    known = req.join(stock, "product_id", "inner").withColumn(
-        "_q", F.when(F.col("_valid"), F.col("quantity")).otherwise(F.lit(0)).cast("long")
-    )
-
-    # 1. Distributed prefix sum over range-partitioned (product, order) segments.
-    ranged = (
-        known.repartitionByRange("product_id", *ORDER)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
-    seg_w = Window.partitionBy("_pid", "product_id").orderBy(*ORDER).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = ranged.withColumn("_local", F.sum("_q").over(seg_w))
-    segments = ranged.groupBy("_pid", "product_id").agg(F.sum("_q").alias("_seg_total"))
-    before = Window.partitionBy("product_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select(
-        "_pid", "product_id", F.coalesce(F.sum("_seg_total").over(before), F.lit(0)).alias("_offset")
-    )
+    # Range boundaries come from a sample, so a checkpoint fixes the segments.
     rows = (
-        local.join(offsets, ["_pid", "product_id"])
-        .withColumn("_cum", F.col("_offset") + F.col("_local"))
-        .withColumn("_key", _key())
-        .drop("_local", "_offset")
+        req.join(stock.select("product_id"), "product_id", "left_semi")
+        .repartitionByRange("product_id", "_key")
+        .withColumn("_pid", F.spark_partition_id())
         .checkpoint()
     )
-    head = rows.where(F.col("_cum") <= F.col("_start")).select(
-        "transaction_id",
-        "line",
+    # One row for each product, with an entry for each of its few phases.
+    phases = stock.join(
+        phase_ends(rows, stock)
+        .groupBy("product_id")
+        .agg(F.array_sort(F.collect_list(F.struct("_key", "_taken", "_left"))).alias("_ends")),
         "product_id",
-        "quantity",
-        F.col("_valid").alias("accepted"),
-        (F.col("_start") - F.col("_cum")).alias("stock_after"),
+        "left",
     )
-
-    # 2. The first rejection of each product and its remaining stock.
-    tail = rows.where(F.col("_cum") > F.col("_start"))
-    first = tail.groupBy("product_id").agg(
-        F.min(F.struct("_key", "_cum", "_q", "_start")).alias("f")
-    ).select(
-        "product_id",
-        F.col("f._key").alias("_first_key"),
-        (F.col("f._start") - (F.col("f._cum") - F.col("f._q"))).alias("_s1"),
-    ).checkpoint()
-
-    # After the first rejection stock only falls, so once a request of
-    # quantity v is rejected every later v-request is rejected too: the
-    # accepted v-requests are the first ones of that quantity, at most
-    # floor(s1 / v) of them (s1 is below the largest quantity).  A skew-safe
-    # top-k keeps those few per (product, quantity); each product's
-    # survivors, a bounded list, are then replayed in order inside one row.
-    limit = first.agg(F.max("_s1")).first()[0] or 0
-    candidates = tail.where(
-        F.col("_valid") & (F.col("_q") >= 1) & (F.col("_q") <= F.lit(limit))
-    ).select("product_id", "transaction_id", "_key", "_q")
-    if limit > 0:
-        candidates = top_k_per_group(
-            candidates, ["product_id", "_q"], [F.col("_key")], limit, "transaction_id", rank_col="_rk"
+    before = F.filter("_ends", lambda e: e["_key"] <= F.col("_key"))
+    decided = (
+        rows.join(phases, "product_id")
+        .withColumn("_last", F.try_element_at(before, F.lit(-1)))
+        .withColumn(
+            "accepted",
+            F.when(F.col("_last._key") == F.col("_key"), F.col("_last._taken")).otherwise(
+                (F.col("_q") >= 0) & F.coalesce(small(F.col("_q"), F.coalesce("_last._left", "_start")), F.lit(False))
+            ),
         )
-    else:
-        candidates = candidates.withColumn("_rk", F.lit(1))
-    bounded = candidates.join(first.select("product_id", "_s1"), "product_id").where(
-        (F.col("_q") <= F.col("_s1")) & (F.col("_rk") * F.col("_q") <= F.col("_s1"))
-    )
-    event = T.StructType(
-        [T.StructField("k", tail.schema["_key"].dataType), T.StructField("s", T.LongType())]
+        .drop("_ends", "_last")
     )
-
-    def replay(acc: F.Column, c: F.Column) -> F.Column:
-        left = acc["s"] - c["_q"]
-        taken = F.struct(
-            left.alias("s"),
-            F.array_append(acc["ev"], F.struct(c["_key"].alias("k"), left.alias("s"))).alias("ev"),
-        )
-        return F.when(c["_q"] <= acc["s"], taken).otherwise(acc)
-
-    ev_lists = (
-        bounded.groupBy("product_id", "_s1")
-        .agg(F.collect_list(F.struct("_key", "_q")).alias("_c"))
-        .select(
-            "product_id",
-            F.aggregate(
-                F.array_sort("_c"),
-                F.struct(F.col("_s1").alias("s"), F.array().cast(T.ArrayType(event)).alias("ev")),
-                replay,
-                lambda acc: acc["ev"],
-            ).alias("_ev"),
-        )
-    )
-
-    # 3. Each tail request takes the stock after the latest acceptance before it.
-    # A product has fewer acceptances here than its largest quantity.
-    accepted_keys = first.join(ev_lists, "product_id", "left").select(
-        "product_id",
-        "_s1",
-        F.coalesce("_ev", F.array().cast(ev_lists.schema["_ev"].dataType)).alias("_ev"),
-    )
-    placed = tail.join(accepted_keys, "product_id")
-    before_me = F.filter("_ev", lambda e: e["k"] <= F.col("_key"))
-    last_before = F.try_element_at(before_me, F.lit(-1))
-    tail_out = placed.select(
-        "transaction_id",
-        "line",
-        "product_id",
-        "quantity",
-        (
-            F.exists("_ev", lambda e: e["k"] == F.col("_key"))
-            | (F.col("_valid") & (F.col("quantity") == 0))
-        ).alias("accepted"),
-        F.coalesce(last_before["s"], F.col("_s1")).alias("stock_after"),
+    known = running_total(decided, F.when(F.col("accepted"), F.col("_q")).otherwise(0)).withColumn(
+        "stock_after", F.col("_start") - F.col("_total")
     )
-    return head.unionByName(tail_out).unionByName(unknown).select(*OUTPUT)
+    return known.select(*OUTPUT).unionByName(unknown.select(*OUTPUT))
