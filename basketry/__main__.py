@@ -1,6 +1,6 @@
 """Run a batch job from the command line.
 
-    python -m basketry reports   DATA_FOLDER OUT_FOLDER
+    python -m basketry reports   DATA_FOLDER OUT_FOLDER [--format json-array]
     python -m basketry import    DATA_FOLDER OUT_FOLDER
     python -m basketry check     DATA_FOLDER
     python -m basketry export    DATA_FOLDER OUT_FOLDER
@@ -37,8 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data", help="folder holding the raw shop tables")
     parser.add_argument("out", nargs="?", help="folder to write under")
+    parser.add_argument(
+        "--format", choices=["parquet", "json", "json-array"], default="parquet", help="format of the tables (reports only)"
+    )
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
+    if args.format != "parquet" and args.job != "reports":
+        parser.error("only the reports read other formats than parquet")
 
     from pyspark.sql import SparkSession
 
@@ -50,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     fn = getattr(jobs, JOBS[args.job])
-    result = fn(spark, args.data) if args.job == "check" else fn(spark, args.data, args.out)
+    more = {"fmt": args.format} if args.job == "reports" else {}
+    result = fn(spark, args.data) if args.job == "check" else fn(spark, args.data, args.out, **more)
     result.show(truncate=False)
 
 

@@ -79,10 +79,16 @@ def standard_reports(t: ShopTables) -> dict[str, DataFrame]:
     }
 
 
-def analytics_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Compute the six reports and write each as a CSV folder; return rows written per report."""
+def analytics_report_job(
+    spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Compute the six reports and write each as a CSV folder; return rows written per report.
+
+    ``fmt`` is the format of the raw tables: ``parquet``, ``json`` (a record
+    per line) or ``json-array`` (an array per file).
+    """
     base = job_dir(spark, "analytics_reports", root, out)
-    t = ShopTables(spark, root)
+    t = ShopTables(spark, root, fmt)
     counts = []
     for name, df in standard_reports(t).items():
         path = f"{base}/{name}"
@@ -200,7 +206,7 @@ def session_store_load_job(spark: SparkSession, root: str, out: str | None = Non
     sessions' files), replacing any earlier build of the same input.
     """
     if out is None:
-        return _stored_session_rows(spark, root, rebuild=True)
+        return stored_session_rows(spark, root, rebuild=True)
     _write_session_store(spark, root, out)
     return spark.read.parquet(out)
 
@@ -210,11 +216,6 @@ def _write_session_store(spark: SparkSession, root: str, path: str) -> None:
     write_key_sorted(rows, path, "row_key")
 
 
-def write_store_cells(cells: DataFrame, path: str) -> None:
-    """Write a store snapshot of versioned cells sorted by key."""
-    write_clustered(cells, path, ["row_key"], ["family", "qualifier"])
-
-
 def session_store_put_job(
     spark: SparkSession, root: str, out: str | None = None, store: str | None = None
 ) -> DataFrame:
@@ -227,14 +228,15 @@ def session_store_put_job(
     """
     base = job_dir(spark, "session_store_puts", root, out)
     t = ShopTables(spark, root)
+    snapshot = fresh_path(spark, "session_store_snapshot") if out is None else f"{base}/snapshot-{uuid.uuid4().hex[:12]}"
+    order = ["row_key", "family", "qualifier"]
     if store is None:
-        # Copies of a session give identical cells, which the merge collapses.
-        cells = session_store.session_cells(session_store.session_rows(t.sessions, collapse_copies=False))
+        rows = session_store.rows_with_puts(session_store.session_rows(t.sessions), t.session_puts)
+        # Placed as rows and split into cells only where they are written.
+        cells = rows.repartitionByRange("row_key").select("row_key", F.inline("cells"))
+        cells.sortWithinPartitions(*order).write.parquet(snapshot)
     else:
-        cells = spark.read.parquet(store)
-    merged = session_store.apply_puts(cells, t.session_puts)
-    snapshot = fresh_path(spark, "session_store_snapshot") if out is None else f"{base}/snapshot-{uuid.uuid4().hex[:12]}"
-    write_store_cells(merged, snapshot)
+        write_clustered(session_store.apply_puts(spark.read.parquet(store), t.session_puts), snapshot, order)
     return spark.read.parquet(snapshot).select("row_key", "family", "qualifier", "value")
 
 
@@ -274,7 +276,7 @@ def stored_table(
     return spark.read.parquet(folder)
 
 
-def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
+def stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False) -> DataFrame:
     return stored_table(
         spark,
         job_dir(spark, "session_store", root),
@@ -286,7 +288,7 @@ def _stored_session_rows(spark: SparkSession, root: str, rebuild: bool = False)
 
 def session_store_user_scan(spark: SparkSession, root: str, prefix: str = "user_00000001#") -> DataFrame:
     """One user's store rows by key prefix, in key order."""
-    return session_store.prefix_scan(_stored_session_rows(spark, root), prefix).select(
+    return session_store.prefix_scan(stored_session_rows(spark, root), prefix).select(
         "row_key",
         "info_session_id",
         "info_start_time",
@@ -304,7 +306,7 @@ def session_store_time_scan(
 ) -> DataFrame:
     """One user's store rows whose start time text lies in ``[start, end)``."""
     low, high = session_store.user_time_range(user, start, end)
-    return session_store.key_range_scan(_stored_session_rows(spark, root), low, high).select(
+    return session_store.key_range_scan(stored_session_rows(spark, root), low, high).select(
         "row_key",
         "info_session_id",
         "info_start_time",

@@ -2,9 +2,11 @@
 
 A data folder holds one table per dataset, named ``shop_users``,
 ``shop_categories``, ``shop_products``, ``shop_transactions``,
-``shop_sessions`` and ``session_puts``.  Parquet is the default; JSON (one
-record per line, or whole-file arrays with ``multiline=True``) and any other
-format Spark reads work the same way.  Columns the query does not use are
+``shop_sessions`` and ``session_puts``.  Parquet is the default.  As JSON, a
+dataset is one or more files named after it, with or without ``shop_``
+(``users.json``, ``sessions_0.json``, ``sessions_1.json``): ``json`` files hold
+a record per line, ``json-array`` files one array each.  Any other format Spark
+reads works like Parquet.  Columns the query does not use are
 pruned at the scan, and filters reach the Parquet reader.
 """
 
@@ -26,8 +28,9 @@ def read_dataset(
     path = f"{root.rstrip('/')}/{table}"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(f"{path}.parquet")
-    if fmt == "json":
-        return read_json_records(spark, f"{path}*.json", schema)
+    if fmt in ("json", "json-array"):
+        names = f"{{{table},{table.removeprefix('shop_')}}}*.json"
+        return read_json_records(spark, f"{root.rstrip('/')}/{names}", schema, multiline=fmt == "json-array")
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root
 from basketry.operators import session_store
-from basketry.plans.jobs import job_dir
+from basketry.plans.jobs import job_dir, stored_session_rows
 from basketry.sources.tables import ShopTables
 from basketry.streaming import jobs as s
 
@@ -56,9 +56,7 @@ def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_session_store_puts(spark: SparkSession, root: str) -> DataFrame:
     deltas, ckpt = _dirs(spark, "stream_session_store_puts", root)
-    base_cells = session_store.session_cells(
-        session_store.session_rows(ShopTables(spark, root).sessions, collapse_copies=False)
-    )
+    base_cells = session_store.session_cells(stored_session_rows(spark, root))
     s.stream_session_store_puts(s.table_stream(spark, root, "session_puts"), deltas, ckpt)
     return s.store_with_deltas(spark, base_cells, deltas).select("row_key", "family", "qualifier", "value")
 
