@@ -7,7 +7,6 @@ durable intermediate data.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,6 +35,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -82,8 +83,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when no path is given.
 
-    ``spark.basketry.output.dir`` wins when set; otherwise a ``basketry-output``
-    folder beside the checkpoints is used.
+    ``spark.basketry.output.dir`` wins when set; otherwise it is a
+    ``basketry-output`` folder in ``spark.checkpoint.dir``, the one place every
+    executor is known to reach.
     """
     configured = spark.conf.get("spark.basketry.output.dir", None)
     if configured:
@@ -99,12 +101,3 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def stable_path(spark: SparkSession, name: str) -> str:
     """A fixed folder path under :func:`output_root`; jobs replace it on rerun."""
     return f"{output_root(spark)}/{name}"
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path of a ``file:`` or plain path, else ``None``."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

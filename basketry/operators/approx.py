@@ -1,22 +1,14 @@
-"""Approximate aggregates with bounded memory per task.
+"""Approximate aggregates and best sellers with bounded memory per task.
 
 * Distinct buyers per month use HyperLogLog++ (``approx_count_distinct``):
   fixed-size partial sketches are merged, so memory does not grow with the
   number of users.
-* Best sellers use mergeable Misra-Gries summaries.  Each partition keeps at
-  most ``k`` product counters (plus the partition's total units); every
-  counter undercounts by at most ``U_p / (k + 1)``, so the merged estimate of
-  a product undercounts by at most ``U / (k + 1)`` over all ``U`` units and
-  never overcounts.  With ``k = 399`` the error stays within 0.25% of ``U``;
-  reporting estimates of at least 0.75% of ``U`` keeps every product with 1%
-  of the units and drops every product under 0.5%.
+* Best sellers need no sketch: units per product add up in every map task, so
+  only one row per product and task is shuffled and the estimates are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,57 +29,11 @@ def approx_monthly_buyers(transactions: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-SUMMARY_SCHEMA = "product_id string, units long, is_total boolean"
-
-
-def misra_gries_summaries(k: int):
-    """``mapInPandas`` function: per-partition product summaries plus the partition total.
-
-    The returned function is self-contained (it refers only to pandas and
-    its own closure), so executors need not import this package.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def reduce_to_k(counts: pd.Series) -> pd.Series:
-            # Misra-Gries step: subtract the (k+1)-th largest count, keep positives.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            return counts[counts > cut] - cut
-
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            batch = batch.dropna(subset=["quantity"])
-            total += int(batch["quantity"].sum())
-            part = batch.groupby("product_id", dropna=False)["quantity"].sum().astype("int64")
-            counts = counts.add(part, fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = reduce_to_k(counts)
-        counts = reduce_to_k(counts)
-        out = pd.DataFrame(
-            {"product_id": counts.index.astype(object), "units": counts.values, "is_total": False}
-        )
-        total_row = pd.DataFrame({"product_id": [None], "units": [total], "is_total": [True]})
-        yield pd.concat([out, total_row], ignore_index=True)
-
-    return summarise
-
-
-def approx_top_products(
-    transactions: DataFrame, share: float = 0.01, k: int = 399
-) -> DataFrame:
-    """Products holding at least ``share`` of all units, with estimated units."""
+def approx_top_products(transactions: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all units, with their units."""
     checkpoint_root(transactions.sparkSession)
-    lines = order_lines(transactions).select("product_id", "quantity")
-    merged = (
-        lines.mapInPandas(misra_gries_summaries(k), SUMMARY_SCHEMA)
-        .groupBy("product_id", "is_total")
-        .agg(F.sum("units").alias("units"))
-        .checkpoint()
-    )
-    total_units = merged.where(F.col("is_total")).agg(F.sum("units")).first()[0] or 0
-    threshold = share * total_units - total_units / (k + 1)
-    return merged.where(~F.col("is_total") & (F.col("units") >= threshold) & (F.col("units") > 0)).select(
-        "product_id", F.col("units").cast("long").alias("est_units")
+    units = (
+        order_lines(transactions).groupBy("product_id").agg(F.sum("quantity").cast("long").alias("est_units")).checkpoint()
     )
+    total = units.agg(F.sum("est_units")).first()[0] or 0
+    return units.where((F.col("est_units") >= share * total) & (F.col("est_units") > 0))

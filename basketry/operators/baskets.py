@@ -48,23 +48,14 @@ def basket_count(transactions: DataFrame) -> int:
     )
 
 
-def _pairs_of(products: Column) -> Column:
-    """Array of ``struct(product_a, product_b)`` for every a < b of a sorted array."""
-    return F.flatten(
-        F.transform(
-            products,
-            lambda a, i: F.transform(
-                F.slice(products, i + 2, F.greatest(F.array_size(products) - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("product_a"), b.alias("product_b")),
-            ),
-        )
-    )
-
-
 def basket_pairs(transactions: DataFrame) -> DataFrame:
     """Every unordered pair ``product_a < product_b`` of distinct products sharing an order."""
-    return baskets(transactions).select(
-        "transaction_id", F.inline(_pairs_of(F.col("products")))
+    # First one row per product, then its partners, so no array holds all pairs of an order.
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    return (
+        baskets(transactions)
+        .select("transaction_id", "products", F.posexplode("products").alias("at", "product_a"))
+        .select("transaction_id", "product_a", F.explode(later).alias("product_b"))
     )
 
 
@@ -138,12 +129,7 @@ def association_rules(transactions: DataFrame, min_together: int = 5) -> DataFra
     item_counts = b.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(
         F.count("*").alias("n_item")
     )
-    pairs = (
-        b.select(F.inline(_pairs_of(F.col("products"))))
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together)
-    )
+    pairs = pair_counts(transactions).where(F.col("together") >= min_together)
     both = pairs.select(
         F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "together"
     ).unionByName(

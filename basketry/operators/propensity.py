@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ PAGE_TYPES = [
     "confirmation",
 ]
 CATEGORICAL = ["referrer_n", "device_type", "device_os", "device_browser"]
+HASHED_FEATURES = 1 << 14
 
 
 def session_features(sessions: DataFrame) -> DataFrame:
@@ -68,17 +69,10 @@ def session_features(sessions: DataFrame) -> DataFrame:
 
 def conversion_pipeline() -> Pipeline:
     numeric = [f"n_{t}" for t in PAGE_TYPES] + ["n_views", "n_products", "log_duration", "hour", "weekday"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL],
-        outputCols=[f"{c}_vec" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL], outputCol="features"
-    )
+    # Hashing needs no list of the texts that occur, however many there are.
+    hasher = FeatureHasher(inputCols=numeric + CATEGORICAL, outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def conversion_propensity(sessions: DataFrame, cutoff: str = "2024-03-01T00:00:00") -> DataFrame:

@@ -20,6 +20,9 @@ from basketry.operators.normalize import distinct_copies
 # Reasons, in the order they are checked; a row gets the first that fails.
 REASONS = ["bad_timestamp", "no_items", "unknown_user", "unknown_product", "repeated_row"]
 
+# How many copies of a rejected order one row may stand for.
+COPIES_PER_ROW = 10_000
+
 # Order status progression used to pick the current row of a re-sent order;
 # completed counts as delivered.
 STATUS_RANK = {"processing": 1, "shipped": 2, "delivered": 3, "completed": 3}
@@ -34,7 +37,11 @@ def validation_reasons(
     null when the content passes the first four checks.
     """
     known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    known_products = products.select("product_id").distinct().withColumn("_known", F.lit(True))
+    lines = transactions.select("transaction_id", "status", F.explode("items.product_id").alias("product_id"))
+    # Reduced to distinct ids first, so no best seller's lines meet in one task.
+    unknown_products = (
+        lines.select("product_id").distinct().join(products.select("product_id"), "product_id", "left_anti")
+    ).withColumnRenamed("product_id", "_unknown")
     # Copies share every column, so grouping by the user id as well changes
     # nothing and keeps the aggregate hash-based (fixed-width buffers only).
     content = transactions.groupBy("transaction_id", "status", "user_id").agg(
@@ -43,12 +50,7 @@ def validation_reasons(
         F.max(F.coalesce(F.array_size("items"), F.lit(0)) == 0).alias("_no_items"),
     )
     bad_products = (
-        transactions.select(
-            "transaction_id", "status", F.explode("items.product_id").alias("product_id")
-        )
-        .distinct()
-        .join(known_products, "product_id", "left")
-        .where(F.col("_known").isNull())
+        lines.join(unknown_products, F.col("product_id").eqNullSafe(F.col("_unknown")), "left_semi")
         .select("transaction_id", "status")
         .distinct()
         .withColumn("_bad_product", F.lit(True))
@@ -65,26 +67,37 @@ def validation_reasons(
     return checked.select("transaction_id", "status", "copies", reason.alias("reason"))
 
 
-def rejected_rows(reasons: DataFrame) -> DataFrame:
-    """Expand per-content reasons to one row per rejected raw row.
+def rejected_copies(reasons: DataFrame) -> DataFrame:
+    """``transaction_id, status, reason, copies``: how often each content is rejected.
 
     A content failing a check rejects all its copies; a passing content with
     ``k`` copies keeps one and rejects ``k - 1`` as ``repeated_row``.  An
     optional boolean ``seen`` column marks contents accepted earlier (by a
-    previous micro-batch); all their copies are repeats.
+    previous micro-batch); all their copies are repeats.  A content rejected
+    more than ``COPIES_PER_ROW`` times takes several rows.
     """
     seen = F.col("seen") if "seen" in reasons.columns else F.lit(False)
-    n_rejected = (
-        F.when(F.col("reason").isNotNull(), F.col("copies"))
-        .when(seen, F.col("copies"))
-        .otherwise(F.col("copies") - 1)
+    n_rejected = F.when(F.col("reason").isNotNull() | seen, F.col("copies")).otherwise(F.col("copies") - 1)
+    step = F.lit(COPIES_PER_ROW)
+    return (
+        reasons.withColumn("_n", n_rejected)
+        .where("_n > 0")
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, step)).alias("_from"))
+        .select(
+            "transaction_id",
+            "status",
+            F.coalesce("reason", F.lit("repeated_row")).alias("reason"),
+            F.least(F.col("_n") - F.col("_from"), step).cast("int").alias("copies"),
+        )
     )
-    return reasons.where(n_rejected > 0).select(
-        "transaction_id",
-        "status",
-        F.explode(
-            F.array_repeat(F.coalesce("reason", F.lit("repeated_row")), n_rejected.cast("int"))
-        ).alias("reason"),
+
+
+def rejected_rows(reasons: DataFrame) -> DataFrame:
+    """One row per rejected raw row; a heavily repeated order is spread over tasks first."""
+    return (
+        rejected_copies(reasons)
+        .hint("rebalance")
+        .select("transaction_id", "status", F.explode(F.array_repeat("reason", F.col("copies"))).alias("reason"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Global sorts, top-k and top-k per group.
+"""Top-k per group.
 
 A plain ``Window.partitionBy(group)`` ranks each group inside one task, so
 one huge group (a category holding most products, the busiest user) would
@@ -14,16 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_report(df: DataFrame, by: list[Column]) -> DataFrame:
-    """Global sort; callers pass key columns last to break ties."""
-    return df.orderBy(*by)
-
-
-def top_k(df: DataFrame, by: list[Column], k: int = 10) -> DataFrame:
-    """First ``k`` rows in order (planned as a bounded top-k, not a full sort)."""
-    return df.orderBy(*by).limit(k)
-
-
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],

@@ -172,13 +172,15 @@ ORDER BY total_revenue DESC, category_id
 
 def doc_category_revenue(transactions: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """As :func:`category_revenue`, but lines of unknown products or categories are dropped."""
-    cats = category_dim(categories)
-    known = _lines_with_category(transactions, products, "inner").join(
-        cats.select("category_id"), "category_id", "left_semi"
+    # Without an order count the lines reduce to one row per product before any join.
+    per_product = order_lines(transactions).groupBy("product_id").agg(
+        sum_exact("item_subtotal").alias("revenue"), F.sum("quantity").alias("units")
     )
-    agg = known.groupBy("category_id").agg(
-        money("item_subtotal").alias("total_revenue"),
-        F.sum("quantity").alias("total_quantity_sold"),
+    cats = category_dim(categories)
+    agg = (
+        per_product.join(product_dim(products, "category_id"), "product_id")
+        .groupBy("category_id")
+        .agg(round_half_up(F.sum("revenue")).alias("total_revenue"), F.sum("units").alias("total_quantity_sold"))
     )
     return (
         agg.join(cats, "category_id", "inner")

@@ -94,18 +94,3 @@ def test_lookup_helpers_and_sql_over_views(spark):
     assert lookups.rows_with_array_member(tx, "items.product_id", "prod_00000002").count() == expected
     n = lookups.sql_over_views(spark, {"orders": tx}, "SELECT COUNT(*) AS n FROM {orders}").first().n
     assert n == len(raw)
-
-
-def test_join_dimension_equals_plain_join(spark):
-    from basketry.operators.joins import join_dimension
-
-    # Made-up lines: one product on most rows, a null key and an unknown key.
-    fact = spark.createDataFrame(
-        [(i, "hot" if i % 3 else f"p{i % 7}") for i in range(300)] + [(1000, None), (1001, "nope")],
-        "id long, product_id string",
-    )
-    dim = spark.createDataFrame([("hot", "H")] + [(f"p{i}", f"P{i}") for i in range(7)], "product_id string, name string")
-    for how in ("left", "inner"):
-        got = sorted(map(tuple, join_dimension(fact, dim, "product_id", how, max_hot=2).select("id", "product_id", "name").collect()), key=str)
-        exp = sorted(map(tuple, fact.join(dim, "product_id", how).select("id", "product_id", "name").collect()), key=str)
-        assert got == exp

@@ -117,24 +117,6 @@ def test_approx_top_products_bounds(spark):
     assert all(abs(units[p] - v) <= 0.005 * total for p, v in got.items())
 
 
-def test_misra_gries_summary_never_overcounts(spark):
-    # Made-up skewed lines over many partitions with a tiny counter budget.
-    lines = spark.createDataFrame(
-        [(f"p{i % 37 if i % 3 else 0}", 1 + i % 4) for i in range(5000)], "product_id string, quantity long"
-    ).repartition(7)
-    merged = (
-        lines.mapInPandas(approx.misra_gries_summaries(5), approx.SUMMARY_SCHEMA)
-        .where(~F.col("is_total"))
-        .groupBy("product_id")
-        .agg(F.sum("units").alias("est"))
-        .collect()
-    )
-    exact = {r.product_id: r.u for r in lines.groupBy("product_id").agg(F.sum("quantity").alias("u")).collect()}
-    total = sum(exact.values())
-    for r in merged:
-        assert exact[r.product_id] - total / 6 <= r.est <= exact[r.product_id]
-
-
 def test_approx_monthly_buyers_within_five_percent(spark):
     root = data_dir("sf0.01")
     got = q.approx_monthly_buyers(spark, root).collect()
