@@ -25,18 +25,29 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Documents without an id stay, and rows with one id stay or go together.
+    Of rows that repeat an id and text, one stays.  Documents without an id
+    stay, and different texts under one id stay or go together.
     """
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
+    different = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    print_of = F.xxhash64("text")
+    repeated = docs.groupBy(F.col("doc_id").alias("id"), print_of.alias("print")).count().filter("count > 1")
+    if repeated.isEmpty():
+        return different
+    # Only rows that may repeat another are compared as a whole.
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (print_of == F.col("print"))
+    single, several = different.join(repeated, same, "left_anti"), different.join(repeated, same, "left_semi")
+    return single.unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the passages that occur in several places.
 
-    A character of which only some bytes belong to such a passage goes too.
+    A character of which only some bytes belong to such a passage goes too, and
+    with it any replacement characters of that text.
     """
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    kept = F.col("kept").cast("string")
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.translate(F.make_valid_utf8(kept), "\ufffd", ""))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return repeats.without_repeats(docs).select(*[new.get(c, F.col(f"document.`{c}`") if c != "text" else text).alias(c) for c in docs.columns])
 
