@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import sqlparts as q
 from basketry.operators.normalize import product_dim
+from basketry.operators.ranking import top_k_per_group
 
 
 def baskets(transactions: DataFrame) -> DataFrame:
@@ -192,3 +193,55 @@ def frequent_itemsets(transactions: DataFrame, min_share: float = 0.002) -> Data
         F.array_size("items").cast("int").alias("size"),
         F.col("freq").cast("long").alias("support"),
     )
+
+
+def user_recommendations(
+    transactions: DataFrame, products: DataFrame, related: int = 20, per_user: int = 5
+) -> DataFrame:
+    """Up to ``per_user`` available products for each buyer: ``user_id, rank, product_id, score``.
+
+    Each product has up to ``related`` available products most often bought with it.  A
+    buyer's candidates are those of all products bought so far, scored by how often
+    they were bought together, without what the buyer already has.
+    """
+    available = product_dim(products, "current_stock", "is_active").where("is_active AND current_stock > 0")
+    directed = pair_counts(transactions).select(
+        F.inline(
+            F.array(
+                F.struct(F.col("product_a").alias("owned"), F.col("product_b").alias("product_id"), "together"),
+                F.struct(F.col("product_b").alias("owned"), F.col("product_a").alias("product_id"), "together"),
+            )
+        )
+    )
+    partners = top_k_per_group(
+        directed.join(available.select("product_id"), "product_id"),
+        ["owned"], [F.desc("together"), F.asc("product_id")], related, "product_id",
+    ).drop("rank")
+    bought = (
+        transactions.select("user_id", F.explode("items.product_id").alias("owned")).where("owned IS NOT NULL").distinct()
+    )
+    scores = bought.join(partners, "owned").groupBy("user_id", "product_id").agg(F.sum("together").alias("score"))
+    new = scores.join(bought.withColumnRenamed("owned", "product_id"), ["user_id", "product_id"], "left_anti")
+    best = top_k_per_group(new, ["user_id"], [F.desc("score"), F.asc("product_id")], per_user, "product_id")
+    return best.select("user_id", "rank", "product_id", "score")
+
+
+USER_RECOMMENDATIONS_SQL = f"""
+WITH {q.LINES}, {q.PRODUCTS},
+tp AS (SELECT DISTINCT transaction_id, product_id FROM lines WHERE product_id IS NOT NULL),
+pairs AS (
+  SELECT a.product_id AS owned, b.product_id AS product_id, COUNT(*) AS together
+  FROM tp a JOIN tp b ON a.transaction_id = b.transaction_id AND a.product_id <> b.product_id GROUP BY ALL
+),
+partners AS (
+  SELECT owned, product_id, together FROM pairs JOIN products USING (product_id)
+  WHERE is_active AND current_stock > 0
+  QUALIFY row_number() OVER (PARTITION BY owned ORDER BY together DESC, product_id) <= 20
+),
+bought AS (SELECT DISTINCT user_id, product_id AS owned FROM lines WHERE product_id IS NOT NULL),
+scores AS (SELECT user_id, product_id, SUM(together) AS score FROM bought JOIN partners USING (owned) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS rank, product_id, CAST(score AS BIGINT) AS score
+FROM scores s WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.user_id = s.user_id AND b.owned = s.product_id)
+WINDOW w AS (PARTITION BY user_id ORDER BY score DESC, product_id)
+QUALIFY rank <= 5
+"""

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root, fresh_path, stable_path
-from basketry.operators import baskets, quality, reports, session_store
+from basketry.functions.money import money
+from basketry.operators import baskets, commerce, quality, reports, session_store
 from basketry.operators.normalize import distinct_copies
 from basketry.schemas import DATASETS, SESSIONS, TRANSACTIONS
 from basketry.sources.files import (
@@ -79,26 +81,39 @@ def standard_reports(t: ShopTables) -> dict[str, DataFrame]:
     }
 
 
-def analytics_report_job(
-    spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """Compute the six reports and write each as a CSV folder; return rows written per report.
+# The column of each report whose sum its reader can check.
+CONTROL_COLUMNS = {
+    "top_products": "total_item_revenue",
+    "category_revenue": "total_revenue",
+    "user_segments": "total_spent",
+    "product_affinity": "times_bought_together",
+    "cohort_analysis": "revenue",
+    "monthly_revenue_sql": "total_revenue",
+}
+
+
+def report_totals_job(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Compute the six reports and write each as a CSV folder.
 
-    ``fmt`` is the format of the raw tables: ``parquet``, ``json`` (a record
-    per line) or ``json-array`` (an array per file).
+    Returns per report the rows written and their control total.  ``fmt`` is the
+    format of the raw tables: ``parquet``, ``json`` (a record per line) or
+    ``json-array`` (an array per file).
     """
     base = job_dir(spark, "analytics_reports", root, out)
-    t = ShopTables(spark, root, fmt)
-    counts = []
-    for name, df in standard_reports(t).items():
-        path = f"{base}/{name}"
-        write_csv_report(df, path, single_file=name not in MULTI_FILE_REPORTS)
-        written = read_csv_report(spark, path, REPORT_SCHEMAS[name])
-        counts.append(written.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    parts = []
+    for name, df in standard_reports(ShopTables(spark, root, fmt)).items():
+        write_csv_report(df, f"{base}/{name}", single_file=name not in MULTI_FILE_REPORTS)
+        total = F.coalesce(money(CONTROL_COLUMNS[name]), F.lit(0.0)).alias("control_total")
+        written = read_report(spark, base, name).agg(F.count("*").alias("row_count"), total)
+        parts.append(written.select(F.lit(name).alias("report"), "row_count", "control_total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def analytics_report_job(
+    spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the six reports as :func:`report_totals_job` does; return rows written per report."""
+    return report_totals_job(spark, root, out, fmt).select("report", "row_count")
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -195,6 +210,26 @@ def dedupe_transactions_job(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(path)
 
 
+# --- sessions from the app's feed -----------------------------------------------
+
+
+def session_build_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write whole sessions built from the app's raw feed, and the orders they produce.
+
+    ``sessions`` holds the records with nested views and cart, ``orders`` one order
+    with its lines per converted session.  Returns a summary of each session.
+    """
+    base = job_dir(spark, "app_sessions", root, out)
+    t = ShopTables(spark, root)
+    built = commerce.build_sessions(t.session_headers, t.page_view_events, t.cart_adds, t.products)
+    built.write.mode("overwrite").parquet(f"{base}/sessions")
+    sessions = spark.read.parquet(f"{base}/sessions")
+    commerce.session_orders(sessions).write.mode("overwrite").parquet(f"{base}/orders")
+    return sessions.select(
+        "session_id", "user_id", "end_time", "view_count", "viewed_products", "cart_units", "cart_value", "conversion_status"
+    )
+
+
 # --- session store ------------------------------------------------------------
 
 

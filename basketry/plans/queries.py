@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import (
     approx,
+    attribution,
     baskets,
     catalog,
     clickstream,
@@ -310,3 +311,34 @@ def rebuilt_sessions(spark: SparkSession, root: str) -> DataFrame:
     return commerce.assemble_sessions(
         commerce.session_page_events(sessions), commerce.session_headers(sessions)
     )
+
+
+# --- the app's raw feed --------------------------------------------------------
+
+
+def assemble_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return commerce.assemble_sessions(t.page_view_events, t.session_headers.drop("paid")).drop("duration_seconds")
+
+
+def session_carts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return commerce.cart_lines(t.cart_adds, t.products)
+
+
+# --- discounts, channels and recommendations -----------------------------------
+
+
+def order_totals_with_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return commerce.order_totals_with_rate(t.transactions, t.order_rates)
+
+
+def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return attribution.revenue_by_channel(t.transactions, t.sessions)
+
+
+def user_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return baskets.user_recommendations(t.transactions, t.products)

@@ -134,6 +134,44 @@ SESSION_PUTS = T.StructType(
     ]
 )
 
+# The raw feed of the shop's app: sessions as loose events.
+SESSION_HEADERS = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("start_time", T.StringType()),
+        T.StructField("duration_seconds", T.LongType()),
+        T.StructField("paid", T.BooleanType()),
+    ]
+)
+
+PAGE_VIEW_EVENTS = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("page_type", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+    ]
+)
+
+CART_ADDS = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("added_at", T.StringType()),
+    ]
+)
+
+ORDER_RATES = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("discount_rate", T.DoubleType()),
+    ]
+)
+
 # Dataset name -> (stored table name, schema).  The short names are the ones
 # the batch jobs report; the stored names are the files in a data folder.
 DATASETS = {
@@ -145,4 +183,10 @@ DATASETS = {
 }
 
 TABLE_SCHEMAS = {table: schema for table, schema in DATASETS.values()}
-TABLE_SCHEMAS["session_puts"] = SESSION_PUTS
+TABLE_SCHEMAS |= {
+    "session_puts": SESSION_PUTS,
+    "session_headers": SESSION_HEADERS,
+    "page_view_events": PAGE_VIEW_EVENTS,
+    "cart_adds": CART_ADDS,
+    "order_rates": ORDER_RATES,
+}

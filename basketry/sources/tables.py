@@ -2,7 +2,8 @@
 
 A data folder holds one table per dataset, named ``shop_users``,
 ``shop_categories``, ``shop_products``, ``shop_transactions``,
-``shop_sessions`` and ``session_puts``.  Parquet is the default.  As JSON, a
+``shop_sessions``, ``session_puts``, ``order_rates`` and the app's feed
+(``session_headers``, ``page_view_events``, ``cart_adds``).  Parquet is the default.  As JSON, a
 dataset is one or more files named after it, with or without ``shop_``
 (``users.json``, ``sessions_0.json``, ``sessions_1.json``): ``json`` files hold
 a record per line, ``json-array`` files one array each.  Any other format Spark
@@ -86,3 +87,21 @@ class ShopTables:
     @property
     def session_puts(self) -> DataFrame:
         return self.table("session_puts")
+
+    # Rows of the feed that share their key are copies, so each counts once.
+
+    @property
+    def session_headers(self) -> DataFrame:
+        return self.table("session_headers").distinct()
+
+    @property
+    def page_view_events(self) -> DataFrame:
+        return self.table("page_view_events").distinct()
+
+    @property
+    def cart_adds(self) -> DataFrame:
+        return self.table("cart_adds").select("session_id", "seq", "product_id", "quantity").distinct()
+
+    @property
+    def order_rates(self) -> DataFrame:
+        return self.table("order_rates")

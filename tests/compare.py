@@ -16,12 +16,12 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, Decimal):
         return round(float(v), 6)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

@@ -21,6 +21,10 @@ SHOP_TABLES = [
     "shop_transactions",
     "shop_sessions",
     "session_puts",
+    "session_headers",
+    "page_view_events",
+    "cart_adds",
+    "order_rates",
 ]
 
 

@@ -53,16 +53,30 @@ def test_session_carts_cap_per_addition_and_stock(spark):
 
 
 def test_conversion_status_from_evidence(spark):
+    """Made-up feed: one session per case of evidence."""
     headers = spark.createDataFrame(
-        [("s1", True), ("s2", False), ("s3", True), ("s4", True)], "session_id string, paid boolean"
+        [(s, "u", "2024-01-01T10:00:00", 60, paid) for s, paid in
+         [("s1", True), ("s2", False), ("s3", True), ("s4", True), ("s5", None), ("s6", True)]],
+        schemas.SESSION_HEADERS,
     )
     views = spark.createDataFrame(
-        [("s1", "checkout"), ("s2", "confirmation"), ("s3", "home"), ("s4", "cart")],
-        "session_id string, page_type string",
+        [(s, 1, "2024-01-01T10:00:00", page, None) for s, page in
+         [("s1", "checkout"), ("s2", "confirmation"), ("s3", "home"), ("s4", "cart"), ("s5", "checkout"), ("s6", "checkout")]],
+        schemas.PAGE_VIEW_EVENTS,
     )
-    adds = spark.createDataFrame([("s1", "a", 1), ("s2", "a", 1)], "session_id string, product_id string, quantity long")
-    got = {r.session_id: r.conversion_status for r in commerce.conversion_status(headers, views, adds).collect()}
-    assert got == {"s1": "converted", "s2": "abandoned", "s3": "browsed", "s4": "browsed"}
+    adds = spark.createDataFrame(
+        [("s1", 1, "a", 1, ""), ("s2", 1, "a", None, ""), ("s5", 1, "a", 1, ""), ("s6", 1, "a", 0, "")], schemas.CART_ADDS
+    )
+    products = spark.createDataFrame([("a", "n", "c", 2.5, 10, True, [], "x")], schemas.PRODUCTS)
+    built = commerce.build_sessions(headers, views, adds, products)
+    got = {r.session_id: (r.conversion_status, r.cart_units, r.cart_value) for r in built.collect()}
+    assert got == {
+        "s1": ("converted", 1, 2.5), "s2": ("abandoned", 0, 0.0), "s3": ("browsed", 0, 0.0),
+        "s4": ("browsed", 0, 0.0), "s5": ("abandoned", 1, 2.5), "s6": ("converted", 0, 0.0),
+    }
+    [order] = commerce.session_orders(built).collect()
+    assert (order.transaction_id, order.timestamp, order.subtotal) == ("chk_s1", "2024-01-01T10:01:00", 2.5)
+    assert [tuple(x) for x in order["items"]] == [("a", 1, 2.5, 2.5)]
 
 
 def test_order_totals_rounding(spark):
