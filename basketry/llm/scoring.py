@@ -1,10 +1,9 @@
 """Log probabilities of documents from a weighted backoff automaton.
 
 The model's states are the empty context and every word of the training texts.
-A word state has an arc for each word that followed it at least twice.  For
-any other word its failure arc leads to the empty state, which knows all
-words; the weight of that arc is how often words of such a count were followed
-by something rare.  A traversal reads a text from left to right, carries the
+A word state has an arc for each word that ever followed it.  For any other
+word its failure arc leads to the empty state, which knows all words; the
+weight of that arc is what words of such a count leave over from their arcs.  A traversal reads a text from left to right, carries the
 state along and adds up the logarithms of the weights it meets.
 
 The model grows with the corpus and is never held in one place: each block of
@@ -104,7 +103,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
         return counted(keys, trained)
 
     words = key_totals(blocks, n_blocks, lambda t: keys_of(t, False), least=1).withColumn("is_pair", F.lit(False))
-    pairs = key_totals(blocks, n_blocks, lambda t: keys_of(t, True), least=2, width=PAIR_BITS).withColumn("is_pair", F.lit(True))
+    pairs = key_totals(blocks, n_blocks, lambda t: keys_of(t, True), least=1, width=PAIR_BITS).withColumn("is_pair", F.lit(True))
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
         """Sums of logarithms for each text; the first row also has the block's part of what all share."""

@@ -167,6 +167,15 @@ def test_scores(documents, odd_documents, no_documents, block_bytes):
     assert scoring.text_scores(no_documents).count() == 0
 
 
+def test_word_pairs_seen_once_count(spark):
+    held_out = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5 == 1]
+    learned = next(i for i in range(40) if i not in held_out)
+    rows = [(learned, "red green blue"), (held_out[0], "red green blue"), (held_out[1], "blue green red")]
+    found = by_id(scoring.text_scores(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[held_out[0]]["base_score"] == pytest.approx(found[held_out[1]]["base_score"])
+    assert found[held_out[0]]["score"] > found[held_out[1]]["score"] + 0.1
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark, mid_dir):
     scored = scoring.text_scores(spark.read.parquet(f"{mid_dir}/documents.parquet")).filter("held_out")
     assert scored.agg(F.sum("score") > F.sum("base_score")).first()[0]
