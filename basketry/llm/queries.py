@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import classifier, near_duplicates, packing, pieces, quality, repeats, scoring, sharding, tiling
+from basketry.llm.text import whole_text
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -39,10 +40,11 @@ def learned_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def curve_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts along the curve."""
+    text = whole_text(F.col("document.text"))
     return sharding.hilbert_shards(table(spark, sf_dir, "documents")).select(
-        "doc_id",
-        "size",
-        "text_crc32",
+        "document.doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

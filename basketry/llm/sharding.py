@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.config import checkpoint_root
+from basketry.config import checkpoint_root, fresh_path
 from basketry.llm.text import let, whole_text
 
 BITS = 5
@@ -64,34 +64,38 @@ def document_cell(documents: DataFrame, bits: int = BITS) -> Column:
     return hilbert_index([by_name("lang"), by_name("source"), F.least(F.floor(2 * F.log2(size)), F.lit(top))], bits)
 
 
-def hilbert_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
-    """Each document's shard on the curve: ``doc_id, size, text_crc32, cell, shard, slot``.
+def hilbert_shards(documents: DataFrame, shards: int = 8, path: str | None = None) -> DataFrame:
+    """Write whole documents as shards along the curve: ``document, size, cell, shard, slot``.
+
+    ``document`` has all columns as a struct.  Each shard is a folder
+    ``shard=N`` of Parquet files below ``path``, by default a new folder, which
+    form one sorted run in the order of their names.  Their footers hold the
+    ranges of all columns, by which readers skip files.
 
     Row counts of the shards differ by one at most.  ``size`` is the text's
     UTF-8 bytes plus 1 and ``slot`` the place in the shard, from 0.  Equal
     cells are ordered by the text's checksum, then by id; repeated rows keep
     places of their own.  A null text is empty; an empty table gives no rows.
-    Only these narrow columns are sorted, never the texts.
+    The cuts come from narrow columns alone, so the texts are shuffled once.
     """
-    checkpoint_root(documents.sparkSession)
+    spark = documents.sparkSession
+    checkpoint_root(spark)
+    path = path or fresh_path(spark, "document-shards")
     text = whole_text(documents["text"])
-    keys = documents.select(
-        "doc_id",
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        document_cell(documents).alias("cell"),
-    )
-    order = ["cell", "text_crc32", "doc_id"]
+    order = ["cell", "print", "id"]
+    keys = [document_cell(documents).alias("cell"), F.crc32(text.cast("binary")).alias("print"), documents["doc_id"].alias("id")]
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        """Sorted parts, with each row's number among those of its key and its place."""
+        copy = F.row_number().over(Window.partitionBy(*order).orderBy(*order))
+        parts = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return parts.withColumn("copy", copy).withColumn("place", F.monotonically_increasing_id())
+
     # The range boundaries come from a sample, so the parts are fixed by a
     # checkpoint before their rows are counted.
-    parts = (
-        keys.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("place", F.monotonically_increasing_id())
-        .checkpoint()
-    )
+    narrow = in_order(documents.select(*keys)).checkpoint()
     part = F.shiftright("place", 33)
-    counts = parts.groupBy(part.alias("part")).count()
+    counts = narrow.groupBy(part.alias("part")).count()
     # One row for each part, however many documents there are.
     before = counts.select(
         "part",
@@ -99,9 +103,24 @@ def hilbert_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
         F.sum("count").over(Window.partitionBy()).alias("total"),
     )
     row = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    placed = parts.withColumn("part", part).join(before, "part").withColumn("row", row)
-    exact = F.expr(f"cast(row * {shards} div total as int)")
-    start = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return placed.withColumn("shard", exact).select(
-        "doc_id", "size", "text_crc32", "cell", "shard", (F.col("row") - start).alias("slot")
+    placed = narrow.withColumn("part", part).join(F.broadcast(before), "part").withColumn("row", row)
+    shard_of = lambda row: F.expr(f"cast(({row}) * {shards} div total as int)")
+    firsts = placed.withColumn("shard", shard_of("row")).filter((F.col("row") == 0) | (F.col("shard") != shard_of("row - 1")))
+    key = [*order, "copy"]
+    shard = F.lit(0)
+    for first in sorted(firsts.select("shard", *key).collect(), key=lambda r: r["shard"]):
+        start = F.struct(*[F.lit(first[c]).cast(narrow.schema[c].dataType).alias(c) for c in key])
+        shard = F.when(F.struct(*key) >= start, F.lit(first["shard"])).otherwise(shard) if first["shard"] else shard
+    size = (F.octet_length(text) + 1).cast("long").alias("size")
+    whole = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document"), size, *keys)
+    sorted_run = in_order(whole).withColumn("shard", shard).sortWithinPartitions("shard", "place")
+    sorted_run = sorted_run.select("document", "size", "cell", "place", "shard")
+    sorted_run.write.partitionBy("shard").parquet(path)
+
+    written = spark.read.schema(sorted_run.schema).parquet(path).withColumn("part", part)
+    files = written.groupBy("shard", "part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
+    starts = files.select("shard", "part", (earlier - F.col("first")).alias("start"))
+    return written.join(F.broadcast(starts), ["shard", "part"]).select(
+        "document", "size", "cell", "shard", (F.col("start") + F.col("place")).alias("slot")
     )

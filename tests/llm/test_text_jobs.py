@@ -211,6 +211,19 @@ def test_curve_and_shards(spark, documents, odd_documents, no_documents):
     assert sharding.hilbert_shards(no_documents).count() == 0
 
 
+def test_shards_hold_whole_documents_in_order(spark, odd_documents, tmp_path):
+    path = str(tmp_path / "shards")
+    rows = sharding.hilbert_shards(odd_documents, 5, path).collect()
+    assert Counter(r["document"] for r in rows) == Counter(odd_documents.collect())
+    slots = {(r["shard"], r["slot"]): r for r in rows}
+    cells = [slots[at]["cell"] for at in sorted(slots)]
+    assert len(slots) == len(rows) and cells == sorted(cells)
+    for shard in range(5):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        stored = [r["document"] for f in files for r in spark.read.parquet(str(f)).collect()]
+        assert stored == [slots[at]["document"] for at in sorted(slots) if at[0] == shard]
+
+
 def test_tiling_finds_reordered_passages(spark, odd_documents, no_documents):
     pick = random.Random(3)
     item = [f"w{pick.randint(0, 999)}" for _ in range(40)]
