@@ -157,12 +157,20 @@ def test_scores(documents, odd_documents, no_documents, block_bytes):
     held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
     count = Counter(t for i, w in texts.items() if not held_out[i] for t in w)
     total = sum(count.values())
+    arcs = Counter(p for i, w in texts.items() if not held_out[i] for p in zip(["", *w], w, strict=False))
+    states, followers = Counter(), Counter(before for before, _ in arcs)
+    for (before, _), n in arcs.items():
+        states[before] += n
+    alone = lambda t: (count[t] + 0.5) / (total + 0.5 * (len(count) + 1))
+    weight = lambda a, t: (max(arcs[a, t] - 0.75, 0) + 0.75 * followers[a] * alone(t)) / states[a] if states[a] else alone(t)
+    assert all(sum(weight(a, t) for t in [*count, "unknown word"]) == pytest.approx(1) for a in list(states)[:20])
     found = by_id(scoring.text_scores(documents))
     for i, tokens in texts.items():
-        base = sum(math.log10((count[t] + 0.5) / (total + 0.5 * (len(count) + 1))) for t in tokens)
+        base = sum(math.log10(alone(t)) for t in tokens)
         r = found[i]
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (held_out[i], len(tokens), sum(t in count for t in tokens), total)
-        assert r["base_score"] == pytest.approx(base) and r["score"] <= 0
+        assert r["base_score"] == pytest.approx(base)
+        assert r["score"] == pytest.approx(sum(math.log10(weight(a, t)) for a, t in zip(["", *tokens], tokens, strict=False)), rel=1e-4)
     assert scoring.text_scores(odd_documents).count() == odd_documents.count()
     assert scoring.text_scores(no_documents).count() == 0
 
