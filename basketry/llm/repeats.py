@@ -117,8 +117,8 @@ def merged_intervals(shards: list[Shard], depth: int) -> np.ndarray:
     """
     sizes, ended = [len(s.before) for s in shards], [s.n_windows for s in shards]
     letters = np.concatenate([s.before for s in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint16), sizes)
-    first = np.repeat(np.arange(len(shards), dtype=np.uint16), ended)
+    source = np.repeat(np.arange(len(shards), dtype=np.uint32), sizes)
+    first = np.repeat(np.arange(len(shards), dtype=np.uint32), ended)
     interval = np.zeros(len(source), np.int64)
     for _ in range(depth):
         before = np.empty_like(letters)

@@ -87,6 +87,12 @@ def test_repeats_match_brute_force(documents, odd_documents, no_documents, block
     assert repeats.without_repeats(no_documents).count() == 0
 
 
+def test_transforms_of_very_many_blocks_stay_apart():
+    letters = np.arange(70000, dtype=np.uint64) % 1000 * 2 + 1
+    intervals = repeats.merged_intervals([repeats.Shard(np.array([[x]])) for x in letters], 1).reshape(-1, 2)[:, 1]
+    assert len(set(zip(letters.tolist(), intervals.tolist(), strict=True))) == len(set(intervals.tolist())) == 1000
+
+
 def test_near_duplicates_match_brute_force(documents, odd_documents, no_documents, block_bytes):
     sets = {}
     for r in documents.collect():
