@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
@@ -14,23 +10,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-SHOP_TABLES = [
-    "shop_users",
-    "shop_categories",
-    "shop_products",
-    "shop_transactions",
-    "shop_sessions",
-    "session_puts",
-    "session_headers",
-    "page_view_events",
-    "cart_adds",
-    "order_rates",
-]
-
-
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
+from shop_data import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -64,13 +44,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return data_dir("sf0.01")
-
-
-def duck_views(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in SHOP_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -9,7 +9,7 @@ from basketry import schemas
 from basketry.functions.timeparse import parse_iso
 from basketry.operators import commerce, lookups
 from basketry.sources.tables import ShopTables
-from conftest import data_dir
+from shop_data import data_dir
 
 
 def test_assemble_sessions_round_trip(spark):

@@ -21,7 +21,7 @@ from basketry.plans import queries as q
 from basketry.sources.tables import ShopTables
 from basketry.streaming import jobs as sj
 from compare import spark_rows
-from conftest import data_dir
+from shop_data import data_dir
 
 
 def brute_force_allocation(root: str) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry.functions.timeparse import parse_iso
 from basketry.plans import queries as q
 from basketry.sources.tables import ShopTables
-from conftest import data_dir
+from shop_data import data_dir
 
 FOLDERS = ["odd", "sf0.01"]
 

@@ -10,7 +10,7 @@ import pytest
 
 from basketry.plans import jobs
 from basketry.plans import queries as q
-from conftest import data_dir
+from shop_data import data_dir
 
 # Queries that run actions while they are built (scalar counts, model fitting,
 # checkpoints) are left out; their plans are covered by their own tests.

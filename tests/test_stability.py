@@ -6,7 +6,7 @@ import pytest
 
 from basketry.plans import queries as q
 from compare import spark_rows
-from conftest import data_dir
+from shop_data import data_dir
 
 QUERIES = ["top_products", "cohort_analysis", "page_dwell", "monthly_revenue_sql", "allocate_stock", "basket_pairs"]
 

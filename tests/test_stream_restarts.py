@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_same
-from conftest import data_dir, duck_views
+from shop_data import data_dir, duck_views
 
 from basketry.sources.tables import read_dataset
 from basketry.streaming import jobs, queries
