@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import classifier, near_duplicates, packing, pieces, quality, repeats, scoring, sharding, tiling
+from basketry.llm import classifier, infilling, near_duplicates, packing, pieces, quality, repeats, scoring, sharding, tiling
 from basketry.llm.text import whole_text
 
 
@@ -77,3 +77,17 @@ def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model of four in five of them."""
     return scoring.text_scores(table(spark, sf_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text rebuilt from it."""
+    found = infilling.fill_in_middle(table(spark, sf_dir, "documents"))
+    return found.select(
+        "document.doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.original_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
