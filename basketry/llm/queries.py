@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import classifier, infilling, near_duplicates, packing, pieces, quality, repeats, scoring, sharding, tiling
+from basketry.llm import classifier, infilling, near_duplicates, packing, pieces, quality, repeats, scoring, secrets, sharding, tiling
 from basketry.llm.text import whole_text
 
 
@@ -91,3 +91,8 @@ def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.original_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
     )
+
+
+def found_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, found by rules and by a network trained on the rules' findings."""
+    return secrets.span_digest(secrets.secret_spans(table(spark, sf_dir, "documents")))
