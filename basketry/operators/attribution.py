@@ -37,12 +37,12 @@ def latest_visit(orders: DataFrame, visits: DataFrame) -> DataFrame:
     """The orders with ``visit``: the user's latest session that started no later than ``at``.
 
     Of sessions that started together the one with the largest id counts.
-    ``visit`` is null where there is none or the order's time is unknown.
+    ``visit`` is null where there is none or the order's time or user is unknown.
     """
     hour = F.date_trunc("hour", "at").alias("hour")
     visit = F.struct("at", "session_id", "referrer").alias("visit")
-    started = visits.where("at IS NOT NULL").select("user_id", "at", hour, visit)
-    timed = orders.where("at IS NOT NULL").select("user_id", "at", hour, F.struct(*orders.columns).alias("order"))
+    started = visits.where("at IS NOT NULL AND user_id IS NOT NULL").select("user_id", "at", hour, visit)
+    timed = orders.where("at IS NOT NULL AND user_id IS NOT NULL").select("user_id", "at", hour, F.struct(*orders.columns).alias("order"))
     both = started.unionByName(timed, allowMissingColumns=True)
 
     # Orders come after the sessions that start in the same second.
@@ -55,7 +55,7 @@ def latest_visit(orders: DataFrame, visits: DataFrame) -> DataFrame:
     hours = both.groupBy("user_id", "hour").agg(F.max("visit").alias("latest"))
     earlier = hours.select("user_id", "hour", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
     found = here.join(earlier, ["user_id", "hour"], "left").select("order.*", F.coalesce("here", "earlier").alias("visit"))
-    return found.unionByName(orders.where("at IS NULL"), allowMissingColumns=True)
+    return found.unionByName(orders.where("at IS NULL OR user_id IS NULL"), allowMissingColumns=True)
 
 
 def revenue_by_channel(transactions: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -218,7 +218,10 @@ def user_recommendations(
         ["owned"], [F.desc("together"), F.asc("product_id")], related, "product_id",
     ).drop("rank")
     bought = (
-        transactions.select("user_id", F.explode("items.product_id").alias("owned")).where("owned IS NOT NULL").distinct()
+        transactions.where("user_id IS NOT NULL")
+        .select("user_id", F.explode("items.product_id").alias("owned"))
+        .where("owned IS NOT NULL")
+        .distinct()
     )
     scores = bought.join(partners, "owned").groupBy("user_id", "product_id").agg(F.sum("together").alias("score"))
     new = scores.join(bought.withColumnRenamed("owned", "product_id"), ["user_id", "product_id"], "left_anti")

@@ -28,6 +28,13 @@ COPIES_PER_ROW = 10_000
 STATUS_RANK = {"processing": 1, "shipped": 2, "delivered": 3, "completed": 3}
 
 
+def join_content(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on order id and status; a null matches a null."""
+    names = {"transaction_id": "_other_id", "status": "_other_status"}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+    return left.join(right.withColumnsRenamed(names), same, how).drop(*names.values())
+
+
 def validation_reasons(
     transactions: DataFrame, users: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -55,9 +62,7 @@ def validation_reasons(
         .distinct()
         .withColumn("_bad_product", F.lit(True))
     )
-    checked = content.join(known_users, "user_id", "left").join(
-        bad_products, ["transaction_id", "status"], "left"
-    )
+    checked = join_content(content.join(known_users, "user_id", "left"), bad_products, "left")
     reason = (
         F.when(F.col("_bad_ts"), "bad_timestamp")
         .when(F.col("_no_items"), "no_items")
@@ -105,9 +110,7 @@ def valid_rows(transactions: DataFrame, reasons: DataFrame) -> DataFrame:
     """One raw row for each content that passes every check (and was not seen before)."""
     seen = F.col("seen") if "seen" in reasons.columns else F.lit(False)
     ok = reasons.where(F.col("reason").isNull() & ~seen).select("transaction_id", "status")
-    return distinct_copies(transactions).join(
-        ok, ["transaction_id", "status"], "left_semi"
-    )
+    return join_content(distinct_copies(transactions), ok, "left_semi")
 
 
 def transaction_validation(

@@ -25,6 +25,7 @@ from basketry.operators.normalize import distinct_copies
 from basketry.schemas import DATASETS, SESSIONS, TRANSACTIONS
 from basketry.sources.files import (
     count_files,
+    path_exists,
     read_csv_report,
     source_signature,
     write_clustered,
@@ -288,8 +289,7 @@ def session_store_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder has been committed."""
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+    return path_exists(spark, f"{folder}/_SUCCESS")
 
 
 def stored_table(

@@ -5,7 +5,7 @@ A data folder holds one table per dataset, named ``shop_users``,
 ``shop_sessions``, ``session_puts``, ``order_rates`` and the app's feed
 (``session_headers``, ``page_view_events``, ``cart_adds``).  Parquet is the default.  As JSON, a
 dataset is one or more files named after it, with or without ``shop_``
-(``users.json``, ``sessions_0.json``, ``sessions_1.json``): ``json`` files hold
+(``users.json``, or numbered as ``sessions_0.json``, ``sessions_1.json``): ``json`` files hold
 a record per line, ``json-array`` files one array each.  Any other format Spark
 reads works like Parquet.  Columns the query does not use are
 pruned at the scan, and filters reach the Parquet reader.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketry.schemas import TABLE_SCHEMAS
+from basketry.sources.json_arrays import read_json_arrays
 
 
 def read_dataset(
@@ -30,7 +31,7 @@ def read_dataset(
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(f"{path}.parquet")
     if fmt in ("json", "json-array"):
-        names = f"{{{table},{table.removeprefix('shop_')}}}*.json"
+        names = f"{{{table},{table.removeprefix('shop_')}}}{{,_[0-9]*}}.json"
         return read_json_records(spark, f"{root.rstrip('/')}/{names}", schema, multiline=fmt == "json-array")
     return spark.read.schema(schema).format(fmt).load(path)
 
@@ -38,19 +39,15 @@ def read_dataset(
 def read_json_records(
     spark: SparkSession, paths: str | list[str], schema: StructType, multiline: bool = False
 ) -> DataFrame:
-    """Read JSON records with a declared schema.
+    """Read JSON records with a declared schema; damaged ones are an error.
 
-    ``multiline=False`` reads JSON Lines, which Spark splits across tasks;
-    ``multiline=True`` reads files that each hold one JSON array (or one
-    object), one row per element.  A glob such as ``sessions_*.json`` reads
-    every chunk of a dataset.
+    ``multiline=False`` reads JSON Lines, ``multiline=True`` files that each hold
+    one JSON array, one row per element.  Both are split across tasks.  A glob
+    such as ``sessions_*.json`` reads every chunk of a dataset.
     """
-    return (
-        spark.read.schema(schema)
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .json(paths)
-    )
+    if multiline:
+        return read_json_arrays(spark, paths, schema)
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(paths)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,6 @@ retried batch replaces its own output instead of duplicating it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from basketry.functions.money import mean_half_up, round_half_up, sum_exact
 from basketry.functions.timeparse import month_text, parse_iso
 from basketry.operators import quality, session_store
 from basketry.schemas import TABLE_SCHEMAS
+from basketry.sources.files import path_exists
 
 
 def table_stream(
@@ -30,14 +30,14 @@ def table_stream(
 ) -> DataFrame:
     """Stream one table found in ``folder``, oldest files first.
 
-    The table is whatever lies at ``<table>*``: single files or folders of
-    part files.  A batch takes all files that have arrived, unless
+    The table is ``<table>.<fmt>`` or ``<table>``, a file or a folder of part files, or
+    numbered files like ``<table>-0.<fmt>``.  A batch takes all files that have arrived, unless
     ``files_per_batch`` limits it.
     """
     stream = spark.readStream.schema(TABLE_SCHEMAS[table]).format(fmt).option("latestFirst", "false")
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    return stream.load(f"{folder}/{table}*")
+    return stream.load(f"{folder}/{table}{{,.{fmt},[-_][0-9]*}}")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -188,7 +188,7 @@ def stream_order_validation(
         new = batch.where(F.col("_first")).select(*keys).distinct().withColumn("_new", F.lit(True))
         reasons = (
             quality.validation_reasons(rows, users, products)
-            .join(new, keys, "left")
+            .transform(quality.join_content, new, "left")
             .withColumn("seen", F.col("_new").isNull())
             .drop("_new")
             .cache()
@@ -221,8 +221,7 @@ def stream_session_store_puts(puts: DataFrame, deltas: str, checkpoint: str) ->
 
 def store_with_deltas(spark: SparkSession, base_cells: DataFrame, deltas: str) -> DataFrame:
     """The store as of the written deltas: base cells merged with every delta by version."""
-    try:
-        changed = spark.read.parquet(deltas).select("row_key", "family", "qualifier", "value", "version")
-    except AnalysisException:
+    if not path_exists(spark, deltas):
         return base_cells
+    changed = spark.read.parquet(deltas).select("row_key", "family", "qualifier", "value", "version")
     return session_store.apply_puts(base_cells, changed)
