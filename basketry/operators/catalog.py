@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.money import exact
+from basketry.functions.money import exact, round_half_up
+from basketry.functions.timeparse import parse_iso
 from basketry.operators import sqlparts as q
 from basketry.operators.normalize import category_dim, distinct_copies, product_dim
 
@@ -94,6 +95,50 @@ FROM r
 """
 
 
+def price_at_order(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order line's price beside the one listed for the product when it was ordered.
+
+    Listed is the latest entry of the price history no later than the order, of equal
+    dates the one further down the list.  Repeated rows of an order's status count once.
+    """
+    entry = lambda e, i: F.struct(parse_iso(e["date"]).alias("date"), i.alias("pos"), e["price"].alias("price"))
+    dated = F.filter(F.transform("price_history", entry), lambda e: e["date"].isNotNull() & e["price"].isNotNull())
+    listed = distinct_copies(products.select("product_id", "price_history")).select("product_id", dated.alias("_dated"))
+    orders = distinct_copies(transactions.select("transaction_id", "status", "timestamp", "items"))
+    lines = orders.select("transaction_id", "status", parse_iso("timestamp").alias("_at"), F.posexplode("items").alias("_pos", "_item")).select(
+        "transaction_id", "status", "_at", (F.col("_pos") + 1).cast("int").alias("line"), "_item.product_id", "_item.unit_price"
+    )
+    price = F.array_max(F.filter("_dated", lambda e: e["date"] <= F.col("_at")))["price"]
+    return lines.join(listed, "product_id", "left").select(
+        "transaction_id",
+        "status",
+        "line",
+        "product_id",
+        "unit_price",
+        price.alias("listed_price"),
+        round_half_up(exact("unit_price") - exact(price)).alias("price_gap"),
+    )
+
+
+PRICE_AT_ORDER_SQL = f"""
+WITH orders AS (
+  SELECT transaction_id, status, any_value(items) AS items, any_value({q.ts('timestamp')}) AS ordered
+  FROM shop_transactions GROUP BY transaction_id, status
+),
+lines AS (SELECT transaction_id, status, ordered, unnest(items) AS item, generate_subscripts(items, 1) AS line FROM orders),
+history AS (SELECT product_id, any_value(price_history) AS h FROM shop_products GROUP BY product_id),
+entries AS (SELECT product_id, unnest(h) AS e, generate_subscripts(h, 1) AS pos FROM history),
+dated AS (SELECT product_id, e.price AS price, {q.ts('e.date')} AS day, pos FROM entries WHERE e.price IS NOT NULL),
+priced AS (
+  SELECT l.*, (SELECT arg_max(d.price, (d.day, d.pos)) FROM dated d WHERE d.product_id = l.item.product_id AND d.day <= l.ordered) AS listed
+  FROM lines l
+)
+SELECT transaction_id, status, CAST(line AS INTEGER) AS line, item.product_id AS product_id, item.unit_price AS unit_price,
+       listed AS listed_price, CAST(ROUND(CAST(item.unit_price AS DECIMAL(28,8)) - CAST(listed AS DECIMAL(28,8)), 2) AS DOUBLE) AS price_gap
+FROM priced
+"""
+
+
 def available_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Active products with stock left, with their category name (null if unknown)."""
     return (

@@ -407,24 +407,6 @@ def user_sessions_lookup(spark: SparkSession, root: str, user: str = "user_00000
     )
 
 
-def transactions_with_product(spark: SparkSession, root: str, product: str = "prod_00000001") -> DataFrame:
-    """Whole order rows whose lines include ``product``.
-
-    Parquet statistics cannot index inside arrays, so this is a scan with the
-    predicate evaluated per row on the nested ``items``.
-    """
-    tx = ShopTables(spark, root).transactions
-    return tx.where(F.exists("items", lambda x: x["product_id"] == product)).select(
-        "transaction_id",
-        "user_id",
-        "timestamp",
-        F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("line_count"),
-        "total",
-        "status",
-    )
-
-
-
 # --- reference SQL (DuckDB) for tests ------------------------------------------
 
 COLLECTION_IMPORT_SQL = """

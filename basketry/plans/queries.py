@@ -172,6 +172,11 @@ def current_prices(spark: SparkSession, root: str) -> DataFrame:
     return catalog.current_prices(_t(spark, root).products)
 
 
+def price_at_order(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.price_at_order(t.transactions, t.products)
+
+
 def price_history_rows(spark: SparkSession, root: str) -> DataFrame:
     return catalog.price_history_rows(_t(spark, root).products)
 

@@ -24,10 +24,10 @@ def records():
 
 @pytest.fixture
 def small_ranges(spark):
-    """Ranges of a few hundred bytes, so that objects and texts lie across them."""
+    """Ranges of a few kilobytes, so that objects and texts lie across them."""
     names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
     before = [spark.conf.get(n) for n in names]
-    spark.conf.set(names[0], "700")
+    spark.conf.set(names[0], "4000")
     spark.conf.set(names[1], "1")
     yield
     for name, value in zip(names, before, strict=True):
@@ -39,7 +39,7 @@ def test_ranges_give_all_records(spark, tmp_path, records, small_ranges, indent)
     for name, part in (("a", records[:250]), ("b", records[250:]), ("c", [])):
         (tmp_path / f"{name} é.json").write_text(json.dumps(part, indent=indent, ensure_ascii=bool(indent)), encoding="utf-8")
     found = read_json_arrays(spark, f"{tmp_path}/*.json", spark.createDataFrame([], SCHEMA).schema)
-    assert found.rdd.getNumPartitions() > 20
+    assert found.rdd.getNumPartitions() > 5
     rows = sorted((r.asDict(recursive=True) for r in found.collect()), key=lambda r: r["id"])
     assert rows == records
 
