@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root, fresh_path, stable_path
 from basketry.functions.money import money
-from basketry.operators import baskets, commerce, quality, reports, session_store
+from basketry.operators import baskets, commerce, fulfilment, quality, reports, session_store
 from basketry.operators.normalize import distinct_copies
 from basketry.schemas import DATASETS, SESSIONS, TRANSACTIONS
 from basketry.sources.files import (
@@ -211,6 +211,21 @@ def dedupe_transactions_job(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(path)
 
 
+def order_fulfilment_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay all orders against stock by the shop's rules.
+
+    Writes the accepted orders with their served lines and the stock left per product.
+    A rerun starts from the same stock and replaces both.  Returns each order's outcome.
+    """
+    base = job_dir(spark, "order_fulfilment", root, out)
+    t = ShopTables(spark, root)
+    lines = fulfilment.served_lines(t.transactions, t.products)
+    outcomes = fulfilment.order_outcomes(t.transactions, lines)
+    fulfilment.accepted_orders(lines, outcomes).write.mode("overwrite").parquet(f"{base}/orders")
+    fulfilment.stock_left(lines, t.products).write.mode("overwrite").parquet(f"{base}/stock")
+    return outcomes
+
+
 # --- sessions from the app's feed -----------------------------------------------
 
 
