@@ -229,6 +229,9 @@ def order_fulfilment_job(spark: SparkSession, root: str, out: str | None = None)
 # --- sessions from the app's feed -----------------------------------------------
 
 
+SESSION_SUMMARY = ["session_id", "user_id", "end_time", "view_count", "viewed_products", "cart_units", "cart_value", "conversion_status"]
+
+
 def session_build_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write whole sessions built from the app's raw feed, and the orders they produce.
 
@@ -241,9 +244,7 @@ def session_build_job(spark: SparkSession, root: str, out: str | None = None) ->
     built.write.mode("overwrite").parquet(f"{base}/sessions")
     sessions = spark.read.parquet(f"{base}/sessions")
     commerce.session_orders(sessions).write.mode("overwrite").parquet(f"{base}/orders")
-    return sessions.select(
-        "session_id", "user_id", "end_time", "view_count", "viewed_products", "cart_units", "cart_value", "conversion_status"
-    )
+    return sessions.select(SESSION_SUMMARY)
 
 
 # --- session store ------------------------------------------------------------

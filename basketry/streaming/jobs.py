@@ -15,14 +15,17 @@ retried batch replaces its own output instead of duplicating it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.money import mean_half_up, round_half_up, sum_exact
 from basketry.functions.timeparse import month_text, parse_iso
-from basketry.operators import quality, session_store
+from basketry.operators import commerce, quality, session_store
 from basketry.schemas import TABLE_SCHEMAS
 from basketry.sources.files import path_exists
+from basketry.sources.versions import RangedTable
 
 
 def table_stream(
@@ -200,6 +203,55 @@ def stream_order_validation(
     run_until_caught_up(tagged.writeStream.foreachBatch(process), checkpoint)
 
 
+# --- sessions from the app's feed -----------------------------------------------
+
+
+def session_feed_state(headers: DataFrame, page_views: DataFrame, cart_adds: DataFrame) -> DataFrame:
+    """Everything seen so far of each session, whichever stream it came from.
+
+    State holds a session's header, views and additions once each, so repeated rows
+    change nothing, and a late one brings its whole session out again.
+    """
+    columns = {"header": ["user_id", "start_time", "duration_seconds", "paid"], "view": ["seq", "timestamp", "page_type", "product_id"], "addition": ["seq", "product_id", "quantity"]}
+    kinds = zip(columns, (headers, page_views, cart_adds), strict=True)
+    parts = [rows.select("session_id", F.struct(*columns[kind]).alias(kind)) for kind, rows in kinds]
+    feed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return feed.groupBy("session_id").agg(
+        F.max("header").alias("header"), F.collect_set("view").alias("views"), F.collect_set("addition").alias("additions")
+    )
+
+
+def stream_session_build(
+    headers: DataFrame, page_views: DataFrame, cart_adds: DataFrame, products: DataFrame, out: str, checkpoint: str
+) -> None:
+    """Write sessions and their orders while the feeds arrive, and amend them when more comes in.
+
+    Each batch writes the sessions it changed, as they are then, to ``out/sessions/batch=<id>``
+    and their orders to ``out/orders/batch=<id>``; :func:`latest_by_session` gives the current
+    ones.  Events wait in state for their session's header, however late it is.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where("header IS NOT NULL").persist()
+        part = lambda name: known.select("session_id", F.inline(name))
+        built = commerce.build_sessions(known.select("session_id", "header.*"), part("views"), part("additions"), products)
+        sessions = f"{out}/sessions/batch={batch_id}"
+        built.write.mode("overwrite").parquet(sessions)
+        orders = commerce.session_orders(batch.sparkSession.read.parquet(sessions))
+        orders.write.mode("overwrite").parquet(f"{out}/orders/batch={batch_id}")
+        known.unpersist()
+
+    state = session_feed_state(headers, page_views, cart_adds)
+    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def latest_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Of what the batches wrote for each session, the newest."""
+    rows = spark.read.parquet(folder)
+    columns = [c for c in rows.columns if c != "batch"]
+    return rows.groupBy("session_id").agg(F.max_by(F.struct(*columns), "batch").alias("r")).select("r.*")
+
+
 # --- session store puts -------------------------------------------------------
 
 
@@ -225,3 +277,13 @@ def store_with_deltas(spark: SparkSession, base_cells: DataFrame, deltas: str) -
         return base_cells
     changed = spark.read.parquet(deltas).select("row_key", "family", "qualifier", "value", "version")
     return session_store.apply_puts(base_cells, changed)
+
+
+def stream_into_store(puts: DataFrame, store: RangedTable, checkpoint: str) -> None:
+    """Fold arriving puts into the stored session table, batch after batch.
+
+    A batch that runs again after a failure changes no cell.
+    """
+    run_until_caught_up(
+        puts.writeStream.foreachBatch(lambda batch, batch_id: session_store.fold_puts(store, batch, f"stream {batch_id}")), checkpoint
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root
 from basketry.operators import session_store
-from basketry.plans.jobs import job_dir, stored_session_rows
+from basketry.plans.jobs import SESSION_SUMMARY, job_dir, stored_session_rows
 from basketry.sources.tables import ShopTables
 from basketry.streaming import jobs as s
 
@@ -54,6 +54,14 @@ def stream_order_validation(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select("transaction_id", "status", "reason")
 
 
+def stream_session_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """A summary of each session built from the app's three feeds."""
+    out, ckpt = _dirs(spark, "stream_session_build", root)
+    feeds = [s.table_stream(spark, root, name) for name in ("session_headers", "page_view_events", "cart_adds")]
+    s.stream_session_build(*feeds, ShopTables(spark, root).products, out, ckpt)
+    return s.latest_by_session(spark, f"{out}/sessions").select(SESSION_SUMMARY)
+
+
 def stream_session_store_puts(spark: SparkSession, root: str) -> DataFrame:
     deltas, ckpt = _dirs(spark, "stream_session_store_puts", root)
     base_cells = session_store.session_cells(stored_session_rows(spark, root))
