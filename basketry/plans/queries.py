@@ -19,6 +19,7 @@ from basketry.operators import (
     commerce,
     customers,
     normalize,
+    page_paths,
     propensity,
     quality,
     reports,
@@ -232,6 +233,10 @@ def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.page_transitions(_t(spark, root).sessions)
 
 
+def frequent_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    return page_paths.frequent_page_paths(_t(spark, root).sessions)
+
+
 def session_consistency(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.session_consistency(_t(spark, root).sessions)
 
