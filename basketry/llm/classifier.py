@@ -149,18 +149,25 @@ def training_rows(documents: DataFrame, labels: DataFrame, limit: int) -> list[t
                 part = lambda x, i: x[before[i] : before[i + 1]].tobytes()
                 yield pa.record_batch(
                     [
+                        batch.column(0).slice(first, len(rows)),
                         pa.array([part(feature.astype(np.int32), i) for i in rows], pa.binary()),
                         pa.array([part(value.astype(np.float32), i) for i in rows], pa.binary()),
                         batch.column(3).slice(first, len(rows)),
                     ],
-                    ["feature", "value", "quality"],
+                    ["doc_id", "feature", "value", "quality"],
                 )
 
-    # At most ``limit`` narrow rows, so the broadcast has a fixed bound.
+    # At most ``limit`` narrow rows, so the broadcast has a fixed bound.  Of rows that
+    # share an id one is learned from, so as many come to the driver at most.
+    one = F.min(F.struct("feature", "value", "quality")).alias("r")
     rows = (
         documents.select("doc_id", "text", F.col("n_chars").cast("double"))
         .join(F.broadcast(chosen), "doc_id")
-        .mapInArrow(extract, "feature binary, value binary, quality int")
+        .select("doc_id", "text", "n_chars", "quality")
+        .mapInArrow(extract, "doc_id long, feature binary, value binary, quality int")
+        .groupBy("doc_id")
+        .agg(one)
+        .select("r.*")
         .collect()
     )
     return [(np.frombuffer(r[0], np.int32), np.frombuffer(r[1], np.float32).astype(float), r[2]) for r in rows]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from basketry.llm.hashing import text_chunks, word_bounds
 
 ROOT, NONE = 0, -1
+FEW_WORDS = 8
 
 
 class PieceCounter:
@@ -60,13 +61,26 @@ class PieceCounter:
         keys = np.array([node * 256 + byte for node, byte in arcs], np.int64)
         order = np.argsort(keys)
         self.keys, self.targets = keys[order], np.array(list(arcs.values()))[order]
+        self.arcs = dict(zip(self.keys.tolist(), self.targets.tolist(), strict=True))
         self.link, self.popped = link, popped
+        self.failures = link.tolist(), popped.tolist()
 
     def child(self, nodes: np.ndarray, bytes_: np.ndarray) -> np.ndarray:
         keys = nodes * 256 + bytes_
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.targets[at], NONE)
 
+    def walk(self, node: int, word: bytes) -> tuple[int, int]:
+        """Where a word leads from a node, and the pieces popped on the way."""
+        arcs, (link, popped), pieces = self.arcs, self.failures, 0
+        for byte in word:
+            while (following := arcs.get(node * 256 + byte, NONE)) == NONE:
+                pieces, node = pieces + popped[node], link[node]
+                if node == NONE:
+                    return NONE, pieces
+            node = following
+        return node, pieces
+
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of pieces of each word ``data[start:end]``."""
         pieces, nodes = np.zeros(len(starts), np.int64), np.full(len(starts), ROOT)
@@ -89,7 +103,11 @@ class PieceCounter:
         for place in range(int(lengths.max(initial=0))):
             lanes = order[: np.searchsorted(-lengths, -place, "left")]
             lanes = lanes[nodes[lanes] != NONE]
-            if not len(lanes):
+            if len(lanes) <= FEW_WORDS:
+                # Long words are rare; side by side each step would cost as much as for many.
+                for lane in lanes.tolist():
+                    nodes[lane], more = self.walk(int(nodes[lane]), data[starts[lane] + place : ends[lane]].tobytes())
+                    pieces[lane] += more
                 break
             step(lanes, data[starts[lanes] + place].astype(np.int64))
         while len(lanes := np.flatnonzero((nodes != NONE) & (nodes != ROOT))):

@@ -56,7 +56,7 @@ def tiles(places: np.ndarray, item_places: np.ndarray, size: int) -> list[tuple[
 
 
 class ItemIndex:
-    """The seeds of a block of benchmark items, sorted by hash."""
+    """The seeds of ``size`` words of a block of benchmark items, sorted by hash."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str | None], size: int) -> None:
         self.item_ids, self.size = item_ids, size
@@ -82,24 +82,41 @@ class ItemIndex:
         counts = (high - low)[hits]
         entry = np.arange(counts.sum()) + np.repeat(low[hits] - np.cumsum(counts) + counts, counts)
         place, item, item_place = np.repeat(hits, counts), self.items[entry], self.places[entry]
-        for i in np.unique(item).tolist():
-            mine = item == i
-            possible = len(np.unique(item_place[mine])) * self.size
-            if possible < threshold * self.words[i]:
+        # Many items may share an opening; only those whose seeds could cover enough are tiled.
+        seeds = np.unique(item * (int(self.words.max()) + 1) + item_place) // (int(self.words.max()) + 1)
+        possible = np.bincount(seeds, minlength=len(self.words)) * self.size >= threshold * self.words
+        chosen = np.flatnonzero(possible[item])
+        chosen = chosen[np.argsort(item[chosen], kind="stable")]
+        place, item, item_place = place[chosen], item[chosen], item_place[chosen]
+        for mine in np.split(np.arange(len(item)), np.flatnonzero(np.diff(item)) + 1):
+            if not len(mine):
                 continue
-            found = tiles(place[mine], item_place[mine], min(self.size, int(self.words[i])))
+            i = int(item[mine[0]])
+            found = tiles(place[mine], item_place[mine], self.size)
             covered = sum(n for _, _, n in found)
             if covered >= threshold * self.words[i]:
                 yield self.item_ids[i], int(self.words[i]), covered, len(found)
 
 
+def item_indexes(item_ids: list[int | None], texts: list[str | None], size: int) -> list[ItemIndex]:
+    """An index of the items with ``size`` words or more, and one for each smaller number of words.
+
+    An item of fewer words is a seed of its own.
+    """
+    words = np.zeros(len(texts), np.int64)
+    for first, data, offsets in text_chunks(pa.array(texts, pa.string())):
+        words[first : first + len(offsets) - 1] = np.diff(word_hashes(data, offsets)[1])
+    groups = {n: np.flatnonzero(np.minimum(words, size) == n).tolist() for n in range(1, size + 1)}
+    return [ItemIndex([item_ids[i] for i in rows], [texts[i] for i in rows], n) for n, rows in groups.items() if rows]
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, size: int = 5) -> DataFrame:
     """Documents that hold at least ``threshold`` of a benchmark item's words.
 
     One row for each pair: ``doc_id, item_id, item_words, covered_words,
     n_tiles``.  Only runs of ``size`` words or more count, in any order; case
-    does not matter.  An item of fewer words is found only in a document of
-    just these words.  Null and empty texts match nothing, repeated rows are
+    does not matter.  An item of fewer words is found where all of them follow each
+    other.  Null and empty texts match nothing, repeated rows are
     all reported, and an empty table on either side gives no rows.  The
     benchmark is taken in blocks of bounded size, each against all documents.
     """
@@ -114,16 +131,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float
         shared = spark.sparkContext.broadcast(([r["item_id"] for r in rows], [r["text"] for r in rows]))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(*shared.value, size)
+            indexes = item_indexes(*shared.value, size)
             for batch in batches:
                 found = []
                 for first, data, offsets in text_chunks(batch.column(1)):
-                    seeds, before = run_hashes(*word_hashes(data, offsets), size)
-                    shared_seed = np.isin(seeds, index.seeds)
-                    hits = np.concatenate([[0], np.cumsum(shared_seed)])
-                    for i in np.flatnonzero(np.diff(hits[before])).tolist():
-                        doc_id = batch.column(0)[first + i].as_py()
-                        found += [(doc_id, *x) for x in index.leaks(seeds[before[i] : before[i + 1]], threshold)]
+                    words = word_hashes(data, offsets)
+                    for index in indexes:
+                        seeds, before = run_hashes(*words, index.size)
+                        shared_seed = np.isin(seeds, index.seeds)
+                        hits = np.concatenate([[0], np.cumsum(shared_seed)])
+                        for i in np.flatnonzero(np.diff(hits[before])).tolist():
+                            doc_id = batch.column(0)[first + i].as_py()
+                            found += [(doc_id, *x) for x in index.leaks(seeds[before[i] : before[i + 1]], threshold)]
                 columns = list(zip(*found, strict=True)) or [[]] * 5
                 names = ["doc_id", "item_id", "item_words", "covered_words", "n_tiles"]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)

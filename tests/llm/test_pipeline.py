@@ -44,6 +44,18 @@ def test_one_of_all_copies_stays_whole(spark, benchmark):
     assert {r.doc_id: r.text for r in unrepeated.collect()} == {i: t or "" for i, t in expected}
 
 
+def test_documents_with_null_and_shared_ids_are_judged_on_their_own(spark, benchmark):
+    leak = prose(7) + " " + prose(100, 40)
+    rows = [(None, leak), (None, prose(8)), (1, prose(9)), (1, prose(9) + " end"), (1, prose(10)), (None, prose(9) + " tail"), (2, leak + " x"), (2, prose(11))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    different = corpus_pipeline.different_documents(spark, docs, benchmark).collect()
+    ids = {(r.doc_id, r.text) for r in different}
+    assert {(None, prose(8)), (1, prose(10)), (2, prose(11))} < ids
+    assert len(ids) == len(different) == 5 and sum(i == 1 and t != prose(10) for i, t in ids) == 1
+    clean = {(r.doc_id, r.text) for r in corpus_pipeline.unleaked_documents(spark, docs, benchmark).collect()}
+    assert clean == {r for r in rows if prose(100, 40) not in r[1]}
+
+
 def test_whole_pipeline(spark, benchmark):
     texts = {1: prose(1), 2: prose(1) + " end", 3: "#### $$$$ " * 40, 4: prose(4) + " " + prose(100, 40), 5: prose(5), 6: ""}
     docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")

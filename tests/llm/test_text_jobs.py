@@ -245,10 +245,33 @@ def test_tiling_finds_reordered_passages(spark, odd_documents, no_documents):
     docs = spark.createDataFrame([(1, text), (2, " ".join(item[:12])), (3, None), (4, "one two")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "one two"), (None, "")], "item_id long, text string")
     assert sorted(map(tuple, tiling.benchmark_leaks(docs, benchmark).collect())) == [(1, 7, 40, 40, 2), (4, 9, 2, 2, 1)]
+    longer = docs.select("doc_id", F.concat(F.lit("zero "), "text", F.lit(" three")).alias("text"))
+    assert sorted(map(tuple, tiling.benchmark_leaks(longer, benchmark).collect())) == [(1, 7, 40, 40, 2), (4, 9, 2, 2, 1)]
     assert tiling.benchmark_leaks(odd_documents, benchmark.limit(0)).count() == 0
     assert tiling.benchmark_leaks(no_documents, benchmark).count() == 0
 
 
+def test_many_items_with_one_opening(spark):
+    opening = " ".join(f"o{k}" for k in range(8))
+    items = [(i, f"{opening} " + " ".join(f"i{i}w{k}" for k in range(20))) for i in range(8000)]
+    docs = spark.createDataFrame([(i, f"{opening} and more {items[i][1] if i < 3 else ''}") for i in range(300)], "doc_id long, text string")
+    found = tiling.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_very_long_words():
+    counter = pieces.PieceCounter([b"ab", b"a", b"b", b"abcd", b" "], b" ")
+    words = [b"ab" * 1_000_000, b"abc", b"abcdab", *[b"abab"] * 20]
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(w) for w in words])
+    assert counter.count(data, ends - [len(w) for w in words], ends).tolist() == [1_000_001, 1, 3, *[3] * 20]
+
+
+def test_a_label_counts_once_however_often_its_document_is_there(spark, odd_documents):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    once, often = (classifier.training_rows(d, labels, 40) for d in (odd_documents.distinct(), odd_documents.unionByName(odd_documents)))
+    assert len(once) == len(often) <= 40
+
+
 def test_piece_counts_match_greedy_search(documents, odd_documents, no_documents):
     pick = random.Random(2)
     vocabulary = {bytes(pick.choices(b"abcde", k=pick.randint(1, 4))) for _ in range(60)} | {b" a", b" ", b"a", b"b", b"c", b"d", b"e"}
