@@ -18,18 +18,37 @@ from basketry.llm import near_duplicates, packing, quality, repeats, tiling
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the voting quality rules keep."""
+    """The documents that the voting quality rules keep; each row, repeated or not, has its own verdict.
+
+    Null and empty texts have no words and go.
+    """
     return quality.quality_verdicts(docs).filter("kept").select("document.*")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their own as ``doc_id``, so that null and shared ids stay apart.
+
+    Only rows that repeat an id and text share a key.  ``id`` holds the documents' ids.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.col("doc_id").alias("id"))
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents but for those with these keys, given as ``doc_id``."""
+    return docs.join(keys.select(F.col("doc_id").alias("_key")), F.xxhash64("doc_id", "text") == F.col("_key"), "left_anti")
+
+
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id and text, one stays.  Documents without an id
-    stay, and different texts under one id stay or go together.
+    Documents without an id come after all others.  Of rows that repeat an id and text, one stays.
     """
-    copies = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    different = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    classes = near_duplicates.near_duplicates(keyed).select("doc_id", "component_id").checkpoint()
+    groups = classes.filter("doc_id != component_id").select("component_id").distinct()
+    members = classes.join(groups, "component_id", "left_semi").join(keyed.select("doc_id", "id"), "doc_id").distinct()
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first")).select("first.doc_id")
+    different = without_rows(docs, members.join(kept, "doc_id", "left_anti"))
     print_of = F.xxhash64("text")
     repeated = docs.groupBy(F.col("doc_id").alias("id"), print_of.alias("print")).count().filter("count > 1")
     if repeated.isEmpty():
@@ -54,12 +73,15 @@ def unrepeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = tiling.benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = tiling.benchmark_leaks(with_row_keys(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return without_rows(docs, leaks)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of fixed length, one row for each document piece."""
+    """Token sequences of fixed length, one row for each document piece.
+
+    Null texts are packed as empty ones, and repeated rows each on their own.
+    """
     return packing.pack_documents(docs, packing.tokenizer_definition())
 
 
