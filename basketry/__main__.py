@@ -8,6 +8,8 @@
     python -m basketry puts      DATA_FOLDER OUT_FOLDER
     python -m basketry validate  DATA_FOLDER OUT_FOLDER
     python -m basketry dedupe    DATA_FOLDER OUT_FOLDER
+    python -m basketry fulfil    DATA_FOLDER OUT_FOLDER
+    python -m basketry deliver   JSON_FOLDER OUT_FOLDER   (import JSON arrays into stored tables)
 
 The session is built with :data:`basketry.config.RECOMMENDED_CONF`; pass
 cluster settings (master, ``spark.checkpoint.dir`` ...) through
@@ -29,6 +31,8 @@ JOBS = {
     "puts": "session_store_put_job",
     "validate": "transaction_validation_job",
     "dedupe": "dedupe_transactions_job",
+    "fulfil": "order_fulfilment_job",
+    "deliver": "json_import",
 }
 
 
@@ -42,19 +46,21 @@ def main(argv: list[str] | None = None) -> None:
     )
     parser.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
+    if args.job == "deliver" and not args.out:
+        parser.error("the imported tables need a folder to write under")
     if args.format != "parquet" and args.job != "reports":
         parser.error("only the reports read other formats than parquet")
 
     from pyspark.sql import SparkSession
 
-    from basketry.plans import jobs
+    from basketry.plans import jobs, stored
 
     builder = apply_recommended(SparkSession.builder.appName(f"basketry-{args.job}"))
     for item in args.conf:
         key, _, value = item.partition("=")
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    fn = getattr(jobs, JOBS[args.job])
+    fn = getattr(stored if args.job == "deliver" else jobs, JOBS[args.job])
     more = {"fmt": args.format} if args.job == "reports" else {}
     result = fn(spark, args.data) if args.job == "check" else fn(spark, args.data, args.out, **more)
     result.show(truncate=False)
