@@ -26,6 +26,7 @@ from basketry.operators import (
     session_store,
     stock,
 )
+from basketry.operators import product_groups as groups
 from basketry.sources.tables import ShopTables
 
 
@@ -158,6 +159,10 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return baskets.product_affinity(t.transactions, t.products)
 
 
+def product_groups(spark: SparkSession, root: str) -> DataFrame:
+    return groups.product_groups(_t(spark, root).transactions)
+
+
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return baskets.association_rules(_t(spark, root).transactions)
 
