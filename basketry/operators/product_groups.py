@@ -5,7 +5,7 @@ division has more weight inside its groups than their products' links would have
 by chance (modularity).  Each product starts alone and moves to the group that gains
 most.  All products are judged at once; in each round half of them, drawn by a hash,
 may move, so that neighbours rarely swap places.  It ends when no product gains by
-moving.  Gains are whole numbers, so every run gives the same groups.
+moving, or after a set number of rounds.  Gains are whole numbers, so every run gives the same groups.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from basketry.operators.baskets import pair_counts
 WHOLE = "decimal(38,0)"
 
 
-def product_groups(transactions: DataFrame, rounds: int = 60) -> DataFrame:
+def product_groups(transactions: DataFrame, rounds: int = 24) -> DataFrame:
     """``product_id, group_id, group_size`` of each product that shares an order with another.
 
     ``group_id`` is the smallest product id of the group.  At most ``rounds`` rounds
-    are made; the last ones hardly change the result.
+    are made, as later ones hardly change the result.
     """
     checkpoint_root(transactions.sparkSession)
     pairs = pair_counts(transactions).select("product_a", "product_b", F.col("together").cast(WHOLE).alias("w"))
