@@ -10,6 +10,8 @@ moving, or after a set number of rounds.  Gains are whole numbers, so every run
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def product_groups(transactions: DataFrame, rounds: int = 24) -> DataFrame:
     ``group_id`` is the smallest product id of the group.  At most ``rounds`` rounds
     are made, as later ones hardly change the result.
     """
-    checkpoint_root(transactions.sparkSession)
+    folder = f"{checkpoint_root(transactions.sparkSession)}/product-groups-{uuid.uuid4().hex}"
     pairs = pair_counts(transactions).select("product_a", "product_b", F.col("together").cast(WHOLE).alias("w"))
     ends = F.array(*[F.struct(F.col(a).alias("product_id"), F.col(b).alias("other"), "w") for a, b in (("product_a", "product_b"), ("product_b", "product_a"))])
     links = pairs.select(F.inline(ends)).checkpoint()
@@ -52,8 +54,9 @@ def product_groups(transactions: DataFrame, rounds: int = 24) -> DataFrame:
         )
         gains = F.col("best.loss") < F.col("staying")
         moves = gains & (F.pmod(F.xxhash64("product_id", F.lit(turn)), F.lit(2)) == 0)
-        state = best.select(
-            "product_id", "degree", F.when(moves, F.col("best.group")).otherwise(F.col("home")).alias("group"), gains.alias("gains")
-        ).checkpoint()
+        moved = F.when(moves, F.col("best.group")).otherwise(F.col("home")).alias("group")
+        # Written and read again, as a checkpoint keeps size estimates that grow with every round.
+        best.select("product_id", "degree", moved, gains.alias("gains")).write.parquet(f"{folder}/{turn}")
+        state = transactions.sparkSession.read.parquet(f"{folder}/{turn}")
     named = state.groupBy("group").agg(F.min("product_id").alias("group_id"), F.count("*").alias("group_size"))
     return state.join(named, "group").select("product_id", "group_id", "group_size")
