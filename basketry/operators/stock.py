@@ -7,22 +7,21 @@ This is not a running sum, and the natural implementation (one task walks
 each product's requests) puts a best-selling product, which may hold a
 third of all lines, into a single task.
 
-The replay here is exact and splits every product over many tasks.  It runs
-in phases that each leave less than half of a product's stock.  With stock
-``s`` at its start, a request is *small* if it asks for at most ``s / 2``:
-
-* As long as the small requests fit, all of them are accepted.
-* The phase ends with the first large request that still fits, which takes
-  more than half of the stock, or with the first small one that no longer
-  does, when less than half is left.
-
-Running totals of the small requests find that end.  They are distributed
-prefix sums: requests are range-partitioned by (product, order), each
-partition sums its own segment of a product, and segment offsets come from a
-table with one row per segment.  A product has at most as many phases as its
-starting stock has binary digits, whatever is ordered, and requests that can
-no longer fit drop out.  The phases decide every request; one more prefix sum,
-over accepted quantities, gives the stock after each.
+The replay here is exact and splits every product over many tasks.  Let
+``half`` be the largest power of two within the stock that is left:
+
+* A request for less than ``half`` always fits.
+* One for ``half`` or more fits or not, but once it does, less than ``half``
+  is left.
+
+So a product passes through at most as many phases as its starting stock has
+binary digits, and up to the end of a phase only running totals of the smaller
+requests matter.  Requests are range-partitioned by (product, order).  Most
+products lie in one partition, which is replayed with array operations as its
+rows stream by.  Those divided by a cut, at most one for each cut, first need the
+stock at the start of each part.  A table of totals, one row per part with an
+entry for each size of ``half``, tells in which part a phase ends; only that
+part's rows are opened, and the search goes on behind it.
 
 Null or negative quantities are invalid requests: rejected, consuming
 nothing.  Requests for unknown products are rejected with a null
@@ -31,12 +30,16 @@ nothing.  Requests for unknown products are rejected with a null
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.config import checkpoint_root
+from basketry.config import checkpoint_root, fresh_path
 from basketry.functions.timeparse import parse_iso
 from basketry.operators.normalize import product_dim
 
@@ -68,57 +71,132 @@ def order_requests(transactions: DataFrame) -> DataFrame:
     ).select("transaction_id", "ts", "line", "product_id", "quantity")
 
 
-SEGMENT = ["_pid", "product_id"]
+PART = ["product_id", "_part"]
+NEVER = np.iinfo(np.int64).max
 
 
-def running_total(rows: DataFrame, amount: Column) -> DataFrame:
-    """``rows`` with ``_total``: the sum of ``amount`` over a product's requests up to each one."""
-    within = Window.partitionBy(*SEGMENT).orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy("product_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(*SEGMENT)
-        .agg(F.sum(amount).alias("_sum"))
-        .select(*SEGMENT, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    return (
-        rows.withColumn("_local", F.sum(amount).over(within))
-        .join(offsets, SEGMENT)
-        .withColumn("_total", F.col("_offset") + F.col("_local"))
-        .drop("_offset", "_local")
-    )
+def half_of(stock: np.ndarray) -> np.ndarray:
+    """The largest power of two within each stock, 0 where nothing is left."""
+    bits = np.maximum(stock, 0)
+    for shift in (1, 2, 4, 8, 16, 32):
+        bits = bits | bits >> shift
+    return bits - (bits >> 1)
+
+
+def replayed(product: np.ndarray, quantity: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each request is accepted, and the stock after it.
+
+    Rows are in order; ``product`` numbers their products from 0, and ``left``
+    has each product's stock, which is brought up to date.  A negative quantity
+    never fits, and a negative stock accepts nothing.
+    """
+    accepted, after = np.zeros(len(product), bool), np.zeros(len(product), np.int64)
+    at = np.arange(len(product))
+    while len(at):
+        p, asked = product[at], quantity[at]
+        first = np.flatnonzero(np.append(True, p[1:] != p[:-1]))
+        rows = np.diff(np.append(first, len(p)))
+
+        def up_to_here(values: np.ndarray, first: np.ndarray = first, rows: np.ndarray = rows) -> np.ndarray:
+            sums = np.cumsum(values)
+            return sums - np.repeat(sums[first] - values[first], rows)
+
+        stock = left[p]
+        half = half_of(stock)
+        is_small = (stock >= 0) & (asked >= 0) & ((asked < half) | (asked == 0))
+        rest = stock - up_to_here(np.where(is_small, asked, 0))
+        is_large = (half > 0) & (asked >= half) & (asked <= rest)
+        rest = rest - np.where(is_large, asked, 0)
+        ends = ((half > 0) & (rest < half)).astype(np.int64)
+        later = up_to_here(ends) - ends > 0
+        now = at[~later]
+        accepted[now], after[now] = (is_small | is_large)[~later], rest[~later]
+        left[product[now]] = after[now]  # a product's last row stays
+        at = at[later]
+    return accepted, after
 
 
-def small(quantity: Column, stock: Column) -> Column:
-    """Whether a request asks for at most half of the stock."""
-    return quantity <= F.shiftright(stock, 1)
+def part_totals(table: pa.Table) -> pa.Table:
+    """For each ``half`` up to the product's stock: what all smaller requests take, and the stock that a large one needs."""
+    table = table.sort_by("_place")
+    quantity, stock = table["_q"].to_numpy(), table["_start"][0].as_py() or 0
+    small, needed = [], []
+    for digit in range(max(stock, 0).bit_length()):
+        half = 1 << digit
+        taken = np.cumsum(np.where((quantity >= 0) & (quantity < half), quantity, 0))
+        is_large = (quantity >= half) & (quantity >> 1 < half)
+        small.append(int(taken[-1]))
+        needed.append(int(np.min(quantity + taken, where=is_large, initial=NEVER)))
+    kinds = [table.schema.field("product_id").type, pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    values = [table["product_id"][0].as_py(), table["_part"][0].as_py(), small, needed]
+    return pa.table([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], [*PART, "small", "needed"])
 
 
-def phase_ends(rows: DataFrame, stock: DataFrame) -> DataFrame:
-    """``product_id, _key, _taken, _left`` of the request that ends each phase, and its successor's stock."""
-    current = stock.where("_start > 0").select("product_id", F.lit(None).cast(rows.schema["_key"].dataType).alias("_end"), F.col("_start").alias("_left"))
-    ends = []
+def stock_behind(table: pa.Table) -> pa.Table:
+    """The stock left after a part, and the number of the part from which the search goes on."""
+    table = table.sort_by("_place")
+    left = np.array([table["_left"][0].as_py()], np.int64)
+    replayed(np.zeros(len(table), np.int64), table["_q"].to_numpy(), left)
+    return pa.table({"product_id": table["product_id"][:1], "_from": pa.array([table["_part"][0].as_py() + 1]), "_left": left})
+
+
+def stock_at_parts(rows: DataFrame, divided: DataFrame) -> DataFrame:
+    """``product_id, _part, _left``: the stock at the start of every part of the divided products."""
+    spark = rows.sparkSession
+    path = fresh_path(spark, "stock-requests")
+    narrow = rows.join(F.broadcast(divided.select("product_id")), "product_id").select(*PART, "_place", "_q", "_start")
+    narrow.write.partitionBy("_part").parquet(path)
+    stored = spark.read.schema(narrow.schema).parquet(path)
+    totals = stored.groupBy(*PART).applyInArrow(
+        part_totals, "product_id string, _part long, small array<long>, needed array<long>"
+    ).checkpoint()
+    state, found = divided, []
+    earlier = Window.partitionBy("product_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    digit = F.length(F.bin("_left")) - 1
     while True:
-        possible = (
-            rows.where("_q > 0")
-            .join(current, "product_id")
-            .where((F.col("_q") <= F.col("_left")) & (F.col("_end").isNull() | (F.col("_key") > F.col("_end"))))
+        parts = (
+            totals.join(state, "product_id")
+            .where("_part >= _from")
+            .withColumn("_half", F.when(F.col("_left") > 0, F.expr("shiftleft(1L, length(bin(_left)) - 1)")))
+            .withColumn("_small", F.when(F.col("_left") > 0, F.get("small", digit)).otherwise(0))
+            .withColumn("_needed", F.get("needed", digit))
+            .withColumn("_left", F.col("_left") - F.coalesce(F.sum("_small").over(earlier), F.lit(0)))
+            .withColumn("_ends", (F.col("_left") - F.col("_small") < F.col("_half")) | (F.col("_needed") <= F.col("_left")))
+            .withColumn("_end", F.min(F.when(F.col("_ends"), F.col("_part"))).over(Window.partitionBy("product_id")))
+            .where("_end is null or _part <= _end")
+            .select(*PART, "_left", "_end")
+            .checkpoint()
         )
-        is_small = small(F.col("_q"), F.col("_left"))
-        totals = running_total(possible, F.when(is_small, F.col("_q")).otherwise(0))
-        after = F.col("_left") - F.col("_total") - F.when(is_small, 0).otherwise(F.col("_q"))
-        ending = totals.where((is_small & (after < 0)) | (~is_small & (after >= 0)))
-        # A small request that does not fit gives back what the running total took for it.
-        found = (
-            ending.select("product_id", "_key", F.struct((~is_small).alias("taken"), F.when(is_small, after + F.col("_q")).otherwise(after).alias("left")).alias("_e"))
-            .groupBy("product_id")
-            .agg(F.min(F.struct("_key", "_e")).alias("_f"))
-            .select("product_id", "_f._key", F.col("_f._e.taken").alias("_taken"), F.col("_f._e.left").alias("_left"))
+        found.append(parts.select(*PART, "_left"))
+        # One part for each product at most; only their folders are read.
+        opened = parts.where("_part = _end").select(*PART, "_left")
+        state = (
+            stored.join(F.broadcast(opened), PART)
+            .groupBy(*PART)
+            .applyInArrow(stock_behind, "product_id string, _from long, _left long")
             .checkpoint()
         )
-        ends.append(found)
-        if found.where("_left > 0").isEmpty():
-            return reduce(DataFrame.unionByName, ends)
-        current = found.where("_left > 0").select("product_id", F.col("_key").alias("_end"), "_left")
+        if state.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+
+def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay a partition's requests in order; a product's stock is carried from batch to batch."""
+    last, carried = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names = batch["product_id"]
+        changes = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+        product = np.concatenate([[0], np.cumsum(changes)]).astype(np.int64)
+        stock = batch["_left"]
+        left = pc.fill_null(stock, -1).to_numpy()[np.append(True, changes)]
+        if names[0].as_py() == last:
+            left[0] = carried
+        accepted, after = replayed(product, batch["_q"].to_numpy(), left)
+        last, carried = names[-1].as_py(), left[-1]
+        columns = [batch[c] for c in OUTPUT[:4]] + [pa.array(accepted), pa.array(after, mask=stock.is_null().to_numpy(zero_copy_only=False))]
+        yield pa.RecordBatch.from_arrays(columns, OUTPUT)
 
 
 def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -151,34 +229,29 @@ def allocate_stock(requests: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(False).alias("accepted"),
         F.lit(None).cast("long").alias("stock_after"),
     )
-    # Range boundaries come from a sample, so a checkpoint fixes the segments.
+    # Range boundaries come from a sample, so a checkpoint fixes the parts.
     rows = (
-        req.join(stock.select("product_id"), "product_id", "left_semi")
+        req.join(stock, "product_id")
         .repartitionByRange("product_id", "_key")
-        .withColumn("_pid", F.spark_partition_id())
+        .sortWithinPartitions("product_id", "_key")
+        .drop("_key")
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_part", F.spark_partition_id().cast("long"))
         .checkpoint()
     )
-    # One row for each product, with an entry for each of its few phases.
-    phases = stock.join(
-        phase_ends(rows, stock)
-        .groupBy("product_id")
-        .agg(F.array_sort(F.collect_list(F.struct("_key", "_taken", "_left"))).alias("_ends")),
-        "product_id",
-        "left",
-    )
-    before = F.filter("_ends", lambda e: e["_key"] <= F.col("_key"))
-    decided = (
-        rows.join(phases, "product_id")
-        .withColumn("_last", F.try_element_at(before, F.lit(-1)))
-        .withColumn(
-            "accepted",
-            F.when(F.col("_last._key") == F.col("_key"), F.col("_last._taken")).otherwise(
-                (F.col("_q") >= 0) & F.coalesce(small(F.col("_q"), F.coalesce("_last._left", "_start")), F.lit(False))
-            ),
-        )
-        .drop("_ends", "_last")
-    )
-    known = running_total(decided, F.when(F.col("accepted"), F.col("_q")).otherwise(0)).withColumn(
-        "stock_after", F.col("_start") - F.col("_total")
+    # A cut between two partitions divides one product at most.
+    divided = (
+        rows.groupBy("product_id")
+        .agg(F.min("_part").alias("_from"), F.max("_part").alias("_to"), F.min("_start").alias("_left"))
+        .where("_from < _to")
+        .drop("_to")
+        .checkpoint()
     )
-    return known.select(*OUTPUT).unionByName(unknown.select(*OUTPUT))
+    if divided.isEmpty():
+        rows = rows.withColumn("_left", F.col("_start"))
+    else:
+        starts = stock_at_parts(rows, divided)
+        rows = rows.join(F.broadcast(starts), PART, "left").withColumn("_left", F.coalesce("_left", "_start"))
+    kinds = {**{f.name: f.dataType.simpleString() for f in req.schema}, "accepted": "boolean", "stock_after": "long"}
+    known = rows.select(*OUTPUT[:4], "_q", "_left").mapInArrow(replay_partition, ", ".join(f"{c} {kinds[c]}" for c in OUTPUT))
+    return known.unionByName(unknown.select(*OUTPUT))

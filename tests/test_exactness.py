@@ -363,7 +363,8 @@ def test_approx_top_products_bounds_on_skewed_odd_orders(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_allocate_stock_random_requests_equal_sequential_replay(spark, seed):
+@pytest.mark.parametrize("joined", ["true", "false"])
+def test_allocate_stock_random_requests_equal_sequential_replay(spark, seed, joined):
     # Made-up requests: small stocks and quantities up to 9, so most products
     # sell out early and later smaller requests must still fit; null,
     # negative and zero quantities, null times and an unknown product mixed in.
@@ -371,7 +372,7 @@ def test_allocate_stock_random_requests_equal_sequential_replay(spark, seed):
     from datetime import datetime, timedelta
 
     rnd = random.Random(seed)
-    stocks = {f"p{i}": rnd.randint(0, 25) for i in range(6)}
+    stocks = {f"p{i}": rnd.choice([0, 7, 25, 100, 300]) for i in range(4)}
     products = spark.createDataFrame(
         [(p, "n", "c", 1.0, s, True, [], "x") for p, s in stocks.items()], schemas.PRODUCTS
     )
@@ -384,7 +385,12 @@ def test_allocate_stock_random_requests_equal_sequential_replay(spark, seed):
     df = spark.createDataFrame(
         reqs, "transaction_id string, ts timestamp_ntz, line int, product_id string, quantity long"
     ).repartition(9)
-    got = {(r.transaction_id, r.line): (r.accepted, r.stock_after) for r in stock.allocate_stock(df, products).collect()}
+    # Small partitions are joined or not; if not, every product is divided.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", joined)
+    try:
+        got = {(r.transaction_id, r.line): (r.accepted, r.stock_after) for r in stock.allocate_stock(df, products).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     left, expected = dict(stocks), {}
     order = sorted(reqs, key=lambda r: (r[3], r[1] is None, r[1] or datetime(1970, 1, 1), r[0], r[2]))
