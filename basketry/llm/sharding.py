@@ -52,16 +52,30 @@ def hilbert_index(axes: list[Column], bits: int) -> Column:
     return let(F.aggregate(steps, start, turned) if bits > 1 else start, interleaved)
 
 
+def name_bounds(documents: DataFrame, column: str, cells: int) -> list[str]:
+    """Names at which a new cell begins, at most ``cells - 1``; they part the different names about evenly."""
+    names = documents.select(F.col(column).alias("name")).filter("name is not null").distinct()
+    parts = names.repartitionByRange(cells, "name").groupBy(F.spark_partition_id()).agg(F.min("name").alias("first"))
+    firsts = sorted((r["first"] for r in parts.select("first").collect()), key=str.encode)
+    return [firsts[i] for i in sorted({c * len(firsts) // cells for c in range(1, cells)} - {0})]
+
+
 def document_cell(documents: DataFrame, bits: int = BITS) -> Column:
     """Curve index of a document by language, source and text size.
 
-    Names fall into cells by hash and sizes by half powers of two.  Nulls have
-    a cell like any other value.
+    Names keep their order in the cells, spread over the whole axis, so that
+    the runs cut from the curve hold few neighbouring names each.  Sizes fall
+    into cells by half powers of two.  A null name lies with the first ones.
     """
     size = F.octet_length(whole_text(documents["text"])) + 1
-    top = (1 << bits) - 1
-    by_name = lambda c: F.pmod(F.xxhash64(documents[c]), F.lit(top + 1))
-    return hilbert_index([by_name("lang"), by_name("source"), F.least(F.floor(2 * F.log2(size)), F.lit(top))], bits)
+    cells = 1 << bits
+
+    def by_name(column: str) -> Column:
+        bounds = name_bounds(documents, column, cells)
+        at = reduce(lambda n, b: n + (documents[column] >= b).cast("int"), bounds, F.lit(0))
+        return F.coalesce(F.floor(at * F.lit(cells) / (len(bounds) + 1)), F.lit(0))
+
+    return hilbert_index([by_name("lang"), by_name("source"), F.least(F.floor(2 * F.log2(size)), F.lit(cells - 1))], bits)
 
 
 def hilbert_shards(documents: DataFrame, shards: int = 8, path: str | None = None) -> DataFrame:

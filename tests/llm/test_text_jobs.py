@@ -238,6 +238,18 @@ def test_shards_hold_whole_documents_in_order(spark, odd_documents, tmp_path):
         assert stored == [slots[at]["document"] for at in sorted(slots) if at[0] == shard]
 
 
+def test_filters_on_language_and_source_skip_files(spark, tmp_path):
+    names = {"lang": ["de", "en", "es", "fr"], "source": [f"site {i}" for i in range(9)]}
+    rows = [(i, "word " * (i % 50), names["lang"][i % 4 if i % 3 else 1], names["source"][i % 9 if i % 5 else 7]) for i in range(3000)]
+    path = str(tmp_path / "shards")
+    sharding.hilbert_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 16, path).count()
+    stored = spark.read.parquet(path).groupBy(F.input_file_name())
+    for column, values in names.items():
+        ranges = stored.agg(F.min(f"document.{column}").alias("low"), F.max(f"document.{column}").alias("high")).collect()
+        read = {v: sum(r["low"] <= v <= r["high"] for r in ranges) for v in values}
+        assert max(read.values()) < len(ranges) and sum(read.values()) <= len(values) * len(ranges) / 2
+
+
 def test_tiling_finds_reordered_passages(spark, odd_documents, no_documents):
     pick = random.Random(3)
     item = [f"w{pick.randint(0, 999)}" for _ in range(40)]
