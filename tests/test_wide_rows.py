@@ -38,3 +38,10 @@ def last_exchange(df) -> str:
 def test_rows_are_compared_where_they_are_placed(sessions):
     rows = session_store.session_rows(sessions)
     assert "REPARTITION_BY_COL" in last_exchange(rows) and rows.count() == 10
+
+
+def test_puts_meet_whole_rows_in_one_shuffle(spark, sessions):
+    puts = spark.createDataFrame([("u1##1", "device", "os", "x", 1)], schemas.SESSION_PUTS)
+    cells = session_store.rows_with_puts(session_store.session_rows(sessions, collapse_copies=False), puts)
+    text = plan_text(cells).split("== Physical Plan ==")[1]
+    assert text.count("Exchange ") == 1 and cells.count() == 120
