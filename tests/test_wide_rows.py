@@ -40,6 +40,11 @@ def test_rows_are_compared_where_they_are_placed(sessions):
     assert "REPARTITION_BY_COL" in last_exchange(rows) and rows.count() == 10
 
 
+def test_sessions_with_maps_are_placed_once(sessions):
+    placed = placed_copies(sessions, "user_id", "session_id", ranges=True)
+    assert "rangepartitioning" in last_exchange(placed) and placed.count() == 10
+
+
 def test_puts_meet_whole_rows_in_one_shuffle(spark, sessions):
     puts = spark.createDataFrame([("u1##1", "device", "os", "x", 1)], schemas.SESSION_PUTS)
     cells = session_store.rows_with_puts(session_store.session_rows(sessions, collapse_copies=False), puts)
