@@ -50,3 +50,10 @@ def test_puts_meet_whole_rows_in_one_shuffle(spark, sessions):
     cells = session_store.rows_with_puts(session_store.session_rows(sessions, collapse_copies=False), puts)
     text = plan_text(cells).split("== Physical Plan ==")[1]
     assert text.count("Exchange ") == 1 and cells.count() == 120
+
+
+def test_exported_files_are_compressed(spark, sessions, tmp_path):
+    jobs.write_json_chunks(sessions, str(tmp_path / "out"), 5)
+    names = [f.name for f in (tmp_path / "out").glob("part-*")]
+    assert names and all(name.endswith(".json.gz") for name in names)
+    assert spark.read.schema(schemas.SESSIONS).json(str(tmp_path / "out")).count() == 20
