@@ -57,3 +57,16 @@ def test_exported_files_are_compressed(spark, sessions, tmp_path):
     names = [f.name for f in (tmp_path / "out").glob("part-*")]
     assert names and all(name.endswith(".json.gz") for name in names)
     assert spark.read.schema(schemas.SESSIONS).json(str(tmp_path / "out")).count() == 20
+
+
+def test_steps_write_unconcerned_rows_once(spark, tmp_path):
+    columns = "key string, n long"
+    table = RangedTable(spark, str(tmp_path), columns, ["key"])
+    table.create(spark.createDataFrame([(f"k{i}", 1) for i in range(9)], columns))
+    changes = spark.createDataFrame([("k1", 5, 10), ("new", 5, 20), ("k1", 5, 30)], f"{columns}, step long")
+    table.merge_in_turn(changes, "step", lambda a, b: a.unionByName(b).groupBy("step", "key").agg(F.sum("n").alias("n")))
+    folders = [{r[2] for r in table.ranges(version)} for version in (2, 3, 4)]
+    assert set.intersection(*folders)
+    sums = [table.read(version).agg(F.sum("n"), F.count("*")).first()[:] for version in (1, 2, 3, 4)]
+    assert sums == [(9, 9), (14, 9), (19, 10), (24, 10)]
+    assert sorted((r.version, r.note, r.n_keys) for r in table.history().collect()) == [(1, "", 9), (2, "10", 9), (3, "20", 10), (4, "30", 10)]
