@@ -279,6 +279,13 @@ def store_with_deltas(spark: SparkSession, base_cells: DataFrame, deltas: str) -
     return session_store.apply_puts(base_cells, changed)
 
 
+def rows_with_deltas(spark: SparkSession, rows: DataFrame, deltas: str) -> DataFrame:
+    """The same from whole store rows, which are split into cells only after their shuffle."""
+    if not path_exists(spark, deltas):
+        return session_store.session_cells(rows)
+    return session_store.rows_with_puts(rows, spark.read.parquet(deltas)).select("row_key", F.inline("cells"))
+
+
 def stream_into_store(puts: DataFrame, store: RangedTable, checkpoint: str) -> None:
     """Fold arriving puts into the stored session table, batch after batch.
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.config import checkpoint_root
-from basketry.operators import session_store
 from basketry.plans.jobs import SESSION_SUMMARY, job_dir, stored_session_rows
 from basketry.sources.tables import ShopTables
 from basketry.streaming import jobs as s
@@ -64,9 +63,9 @@ def stream_session_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_session_store_puts(spark: SparkSession, root: str) -> DataFrame:
     deltas, ckpt = _dirs(spark, "stream_session_store_puts", root)
-    base_cells = session_store.session_cells(stored_session_rows(spark, root))
+    rows = stored_session_rows(spark, root)
     s.stream_session_store_puts(s.table_stream(spark, root, "session_puts"), deltas, ckpt)
-    return s.store_with_deltas(spark, base_cells, deltas).select("row_key", "family", "qualifier", "value")
+    return s.rows_with_deltas(spark, rows, deltas).select("row_key", "family", "qualifier", "value")
 
 
 # --- reference SQL (DuckDB) for tests ------------------------------------------
