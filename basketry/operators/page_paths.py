@@ -29,6 +29,17 @@ def page_sequences(sessions: DataFrame) -> DataFrame:
     return each.groupBy("pages").agg(F.count("*").alias("sessions"), bought.alias("converted"))
 
 
+def with_known_parts(found: DataFrame, known: DataFrame, length: int) -> DataFrame:
+    """The paths whose beginning and end of ``length`` pages are among the ``known`` ones.
+
+    These are few, and each is part of very many paths, so every task gets them all.
+    """
+    known = F.broadcast(known.select(F.col("path").alias("part")))
+    for part in (F.slice("path", 1, length), F.slice("path", 2, length)):
+        found = found.join(known, part == F.col("part"), "left_semi")
+    return found
+
+
 def frequent_page_paths(sessions: DataFrame, min_share: float = 0.01) -> DataFrame:
     """All paths of at least ``min_share`` of the sessions: ``path, length, sessions, converted, conversion_rate``.
 
@@ -52,9 +63,7 @@ def frequent_page_paths(sessions: DataFrame, min_share: float = 0.01) -> DataFra
             .where(~F.exists("path", lambda page: page.isNull()))
         )
         if levels:
-            known = levels[-1].select(F.col("path").alias("part"))
-            for part in (F.slice("path", 1, length - 1), F.slice("path", 2, length - 1)):
-                found = found.join(known, part == F.col("part"), "left_semi")
+            found = with_known_parts(found, levels[-1], length - 1)
         counted = found.groupBy("path").agg(F.sum("sessions").alias("sessions"), F.sum("converted").alias("converted"))
         levels.append(counted.where(F.col("sessions") >= F.lit(least)).checkpoint())
     return reduce(DataFrame.unionByName, levels).select(

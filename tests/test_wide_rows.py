@@ -59,6 +59,12 @@ def test_exported_files_are_compressed(spark, sessions, tmp_path):
     assert spark.read.schema(schemas.SESSIONS).json(str(tmp_path / "out")).count() == 20
 
 
+def test_paths_are_not_dealt_by_their_few_parts(spark, large):
+    paths = lambda *rows: spark.createDataFrame([(list(r),) for r in rows], "path array<string>")
+    found = page_paths.with_known_parts(paths("ab", "bc", "ba"), paths("a", "b"), 1)
+    assert "SortMergeJoin" not in plan_text(found) and sorted(r.path for r in found.collect()) == [["a", "b"], ["b", "a"]]
+
+
 def test_steps_write_unconcerned_rows_once(spark, tmp_path):
     columns = "key string, n long"
     table = RangedTable(spark, str(tmp_path), columns, ["key"])
