@@ -7,11 +7,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.config import checkpoint_root
+
 ERASED_TABLES = [
     "shop_users", "shop_sessions", "shop_transactions", "session_puts", "session_headers", "page_view_events", "cart_adds", "order_rates",
 ]
 
 
+# Ids up to which every task gets all of them.
+FEW_IDS = 1_000_000
+
+
+def without_ids(table: DataFrame, key: str, ids: DataFrame, users: list[str]) -> DataFrame:
+    """The rows whose ``key`` is none of ``ids``, which hold those of all rows of the users.
+
+    The users' own rows show by their user.  Only what ids others share with them takes a
+    join, and these are mostly so few that whole rows need not be shuffled for it.
+    """
+    own = F.coalesce(F.col("user_id").isin(users), F.lit(False)) & F.col(key).isNotNull()
+    checkpoint_root(table.sparkSession)
+    shared = table.where(~own).select(key).join(ids, key, "left_semi").distinct().checkpoint()
+    shared = F.broadcast(shared) if shared.count() <= FEW_IDS else shared
+    return table.where(~own).join(shared, key, "left_anti").select(table.columns)
+
+
 def without_users(tables: dict[str, DataFrame], users: list[str]) -> dict[str, DataFrame]:
     """The tables without the given users, their sessions, events, orders and store cells.
 
@@ -31,8 +50,10 @@ def without_users(tables: dict[str, DataFrame], users: list[str]) -> dict[str, D
     cell = reduce(lambda a, b: a | b, [F.col("row_key").startswith(f"{user}#") for user in users], F.lit(False))
     return {
         "shop_users": no_user("shop_users"),
-        **{name: no_session(name) for name in ("shop_sessions", "session_headers", "page_view_events", "cart_adds")},
-        **{name: no_order(name) for name in ("shop_transactions", "order_rates")},
+        **{name: without_ids(tables[name], "session_id", sessions, users) for name in ("shop_sessions", "session_headers")},
+        **{name: no_session(name) for name in ("page_view_events", "cart_adds")},
+        "shop_transactions": without_ids(orders, "transaction_id", order_ids, users),
+        "order_rates": no_order("order_rates"),
         "session_puts": tables["session_puts"].where(~F.coalesce(cell, F.lit(False))),
     }
 

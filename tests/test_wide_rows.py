@@ -59,6 +59,11 @@ def test_exported_files_are_compressed(spark, sessions, tmp_path):
     assert spark.read.schema(schemas.SESSIONS).json(str(tmp_path / "out")).count() == 20
 
 
+def test_erasing_users_leaves_other_sessions_in_place(sessions, large):
+    kept = erasure.without_ids(sessions, "session_id", sessions.where("user_id = 'u1'").select("session_id"), ["u1"])
+    assert "SortMergeJoin" not in plan_text(kept) and kept.count() == 18
+
+
 def test_paths_are_not_dealt_by_their_few_parts(spark, large):
     paths = lambda *rows: spark.createDataFrame([(list(r),) for r in rows], "path array<string>")
     found = page_paths.with_known_parts(paths("ab", "bc", "ba"), paths("a", "b"), 1)
