@@ -12,6 +12,7 @@ from basketry import schemas
 from basketry.operators import erasure, page_paths, session_store
 from basketry.operators.normalize import placed_copies
 from basketry.plans import jobs
+from basketry.sources import versions
 from basketry.sources.versions import RangedTable
 
 
@@ -81,3 +82,29 @@ def test_steps_write_unconcerned_rows_once(spark, tmp_path):
     sums = [table.read(version).agg(F.sum("n"), F.count("*")).first()[:] for version in (1, 2, 3, 4)]
     assert sums == [(9, 9), (14, 9), (19, 10), (24, 10)]
     assert sorted((r.version, r.note, r.n_keys) for r in table.history().collect()) == [(1, "", 9), (2, "10", 9), (3, "20", 10), (4, "30", 10)]
+
+
+def added(a, b):
+    return a.unionByName(b).groupBy("step", "key").agg(F.sum("n").alias("n"))
+
+
+def test_steps_write_only_the_rows_they_change(spark, tmp_path):
+    columns = "key string, n long"
+    table = RangedTable(spark, str(tmp_path), columns, ["key"])
+    table.create(spark.createDataFrame([("a", 1)], columns))
+    table.merge_in_turn(spark.createDataFrame([(f"k{i}", 1, i) for i in range(30)], f"{columns}, step long"), "step", added)
+    assert spark.read.parquet(*{r[2] for r in table.ranges()}).count() == 31
+    assert [table.read(version).count() for version in (1, 2, 17, 31)] == [1, 2, 17, 31]
+
+
+def test_rows_that_change_very_often_are_merged_in_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "STEPS_OF_A_ROW", 2)
+    columns = "key string, n long"
+    table = RangedTable(spark, str(tmp_path), columns, ["key"])
+    table.create(spark.createDataFrame([("a", 1), ("b", 1)], columns))
+    changes = [("a", 10, step) for step in range(5)] + [("c", 100, 1)]
+    table.merge_in_turn(spark.createDataFrame(changes, f"{columns}, step long"), "step", added)
+    table.merge(spark.createDataFrame([("b", 1)], columns), lambda a, b: a.unionByName(b).groupBy("key").agg(F.sum("n").alias("n")))
+    sums = [table.read(version).agg(F.sum("n"), F.count("*")).first()[:] for version in range(1, 8)]
+    assert sums == [(2, 2), (12, 2), (122, 3), (132, 3), (142, 3), (152, 3), (153, 3)]
+    assert sorted((r.version, r.n_rows, r.n_keys) for r in table.history().collect()) == [(i + 1, n, n) for i, n in enumerate([2, 2, 3, 3, 3, 3, 3])]
