@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from test_plans import plan_text
 
 from basketry import schemas
-from basketry.operators import erasure, page_paths, session_store
+from basketry.operators import erasure, normalize, page_paths, session_store
 from basketry.operators.normalize import placed_copies
 from basketry.plans import jobs
 from basketry.sources import versions
@@ -108,3 +108,11 @@ def test_rows_that_change_very_often_are_merged_in_portions(spark, tmp_path, mon
     sums = [table.read(version).agg(F.sum("n"), F.count("*")).first()[:] for version in range(1, 8)]
     assert sums == [(2, 2), (12, 2), (122, 3), (132, 3), (142, 3), (152, 3), (153, 3)]
     assert sorted((r.version, r.n_rows, r.n_keys) for r in table.history().collect()) == [(i + 1, n, n) for i, n in enumerate([2, 2, 3, 3, 3, 3, 3])]
+
+
+@pytest.mark.parametrize("many", [1, 10_000])
+def test_placed_rows_are_compared_without_holding_them_all(sessions, monkeypatch, many):
+    monkeypatch.setattr(normalize, "MANY_COPIES", many)
+    for rows in (session_store.session_rows(sessions), placed_copies(sessions, "user_id", "session_id", ranges=True)):
+        where_placed = plan_text(rows).split("== Physical Plan ==")[1].split("Exchange ")[0]
+        assert "Aggregate" not in where_placed and rows.count() == 10
