@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from basketry.sources.json_arrays import DamagedFile, read_json_arrays
+from basketry.sources.json_arrays import DamagedFile, read_json_arrays, summaries
 from basketry.sources.tables import ShopTables
 
 SCHEMA = "id long, text string, tags array<struct<n:long,t:string>>, more map<string,struct<q:long>>"
@@ -53,6 +55,17 @@ def test_damaged_files_raise_an_error(spark, tmp_path, records, damage):
         read_json_arrays(spark, f"{tmp_path}/a.json", spark.createDataFrame([], SCHEMA).schema).collect()
 
 
+def test_long_texts_are_summed_up_in_a_few_times_their_size():
+    texts = pa.array(['{"text": "' + "x" * 100_000 + '"'] * 100)
+    rows = pa.record_batch([pa.array(["a.json"] * 100), pa.array([0] * 100), texts], ["file", "block", "value"])
+    tracemalloc.start()
+    found = list(summaries(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0].to_pylist() == [{"file": "a.json", "block": 0, "quotes": 400, "outside": 0, "inside": 0}]
+    assert peak < 10 * rows.nbytes, peak / rows.nbytes
+
+
 def test_other_tables_with_a_similar_name_are_left_out(spark, tmp_path):
     user = lambda i: json.dumps([{"user_id": i}])
     for name in ("users", "users_0", "users_12", "users_old", "users2"):
