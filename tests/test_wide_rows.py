@@ -116,3 +116,11 @@ def test_placed_rows_are_compared_without_holding_them_all(sessions, monkeypatch
     for rows in (session_store.session_rows(sessions), placed_copies(sessions, "user_id", "session_id", ranges=True)):
         where_placed = plan_text(rows).split("== Physical Plan ==")[1].split("Exchange ")[0]
         assert "Aggregate" not in where_placed and rows.count() == 10
+
+
+@pytest.mark.parametrize("ranges", [False])
+def test_large_tables_are_sorted_in_more_parts(spark, monkeypatch, ranges):
+    monkeypatch.setattr(normalize, "SORTED_ROWS", 10)
+    rows = spark.range(400).select((F.col("id") % 200).cast("string").alias("id"), F.lit("x").alias("text"))
+    placed = placed_copies(rows, "id", ranges=ranges)
+    assert placed.rdd.getNumPartitions() == 40 and placed.count() == 200
