@@ -118,7 +118,7 @@ def test_placed_rows_are_compared_without_holding_them_all(sessions, monkeypatch
         assert "Aggregate" not in where_placed and rows.count() == 10
 
 
-@pytest.mark.parametrize("ranges", [False])
+@pytest.mark.parametrize("ranges", [False, True])
 def test_large_tables_are_sorted_in_more_parts(spark, monkeypatch, ranges):
     monkeypatch.setattr(normalize, "SORTED_ROWS", 10)
     rows = spark.range(400).select((F.col("id") % 200).cast("string").alias("id"), F.lit("x").alias("text"))
